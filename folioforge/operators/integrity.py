@@ -79,3 +79,4 @@ def orphan_counts(child: DataFrame, column: str, parent_keys: DataFrame) -> Data
         F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("orphan_rows"),
         F.count(F.lit(1)).cast("long").alias("orphan_values"),
     ).select("*", nulls.select(F.col("n").cast("long")).scalar().alias("null_rows"))
+

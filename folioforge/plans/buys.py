@@ -37,8 +37,13 @@ BUY_COLUMNS = ["seq", "user_id", "token_id", "volume", "ts"]
 
 
 def distinct_buys(buy_requests: DataFrame) -> DataFrame:
-    """One row per seq (rows sharing a seq are replays of the same request)."""
-    return buy_requests.select(*BUY_COLUMNS).dropDuplicates(["seq"])
+    """One row per seq.
+
+    Rows sharing a seq are exact replays of the same request, so a plain
+    ``distinct`` is enough; it plans as a hash aggregate that already drops
+    replays on the map side, unlike a keyed ``dropDuplicates``.
+    """
+    return buy_requests.select(*BUY_COLUMNS).distinct()
 
 
 def portfolio_choice(portfolios: DataFrame) -> DataFrame:
@@ -106,7 +111,7 @@ def update_balances(portfolios: DataFrame, last: DataFrame) -> DataFrame:
     A match flag (not ``coalesce``) decides, so a null last volume also
     overwrites.  Portfolios of users without buys keep their balance.
     """
-    p = portfolios.dropDuplicates(["uuid"])
+    p = portfolios.distinct()
     lb = last.select("user_id", F.col("volume").alias("__v"), F.lit(True).alias("__m"))
     balance = F.when(F.col("__m"), F.round("__v", 2).cast("decimal(10,2)")).otherwise(F.col("balance"))
     cols = [c for c in p.columns if c != "balance"]

@@ -21,7 +21,7 @@ VOLUME_30 = "decimal(30,11)"
 
 
 def distinct_trades(trades: DataFrame) -> DataFrame:
-    return (trades.dropDuplicates(["uuid"])
+    return (trades.distinct()
             .where("transaction_datetime is not null and price is not null"))
 
 
@@ -129,7 +129,7 @@ def valuation(lots: DataFrame, bars: DataFrame, as_of: dt.datetime = DEFAULT_AS_
 
 def bar_conflicts(bars: DataFrame) -> DataFrame:
     """Token-minutes with several distinct bars that disagree in their values."""
-    b = bars.dropDuplicates(["uuid"]).where("price_datetime is not null")
+    b = bars.distinct().where("price_datetime is not null")
     variants = b.groupBy("token_id", "price_datetime", "open_price", "close_price", "trade_volume").agg(
         F.count(F.lit(1)).alias("n"), F.max("close_price").alias("c"))
     return (variants.groupBy("token_id", "price_datetime").agg(

@@ -343,3 +343,27 @@ def run_asset_export(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_folder(spark, "asset-export")
     export_assets(spark, _pages(spark, root), out)
     return spark.read.parquet(f"{out}/written")
+
+
+SYMBOL_CONFLICTS_SQL = r"""
+WITH i AS (SELECT unnest(data) AS it FROM asset_pages WHERE status = 'OK'),
+k AS (SELECT upper(regexp_replace(it.symbol, '^\s+|\s+$', '', 'g')) AS symbol_key,
+             regexp_replace(regexp_replace(it.id, '[\r\n]', '', 'g'), '^\s+|\s+$', '', 'g') AS token_id,
+             it.symbol AS symbol FROM i WHERE it.symbol IS NOT NULL)
+SELECT symbol_key, count(DISTINCT token_id) AS id_count, list_sort(list(DISTINCT token_id)) AS token_ids,
+       list_sort(list(DISTINCT symbol)) AS spellings
+FROM k WHERE symbol_key <> '' GROUP BY symbol_key HAVING count(DISTINCT token_id) >= 2
+"""
+
+TOKEN_UPSERT_LATEST_SQL = r"""
+WITH p AS (SELECT *, min(CASE WHEN status <> 'OK' OR data IS NULL OR len(data) = 0 THEN page END)
+                     OVER (PARTITION BY run_id) AS stop FROM asset_pages),
+u AS (SELECT * FROM p WHERE stop IS NULL OR page < stop),
+i AS (SELECT run_id, run_date, page, unnest(range(1, len(data) + 1)) AS position, unnest(data) AS it FROM u),
+l AS (SELECT *, regexp_replace(regexp_replace(it.id, '[\r\n]', '', 'g'), '^\s+|\s+$', '', 'g') AS token_id
+      FROM i WHERE it.id IS NOT NULL)
+SELECT token_id, arg_max_null(it.symbol, (run_date, run_id, page, position)) AS symbol,
+       arg_max_null(it.slug, (run_date, run_id, page, position)) AS slug,
+       min(run_date) AS first_seen, max(run_date) AS last_seen, count(DISTINCT run_id) AS runs_listed
+FROM l GROUP BY token_id
+"""

@@ -285,3 +285,65 @@ def run_user_incremental_load(spark: SparkSession, root: str) -> DataFrame:
 def run_market_data_load(spark: SparkSession, root: str) -> DataFrame:
     trades, bars, pages = read_tables(spark, root, "trades", "price_bars", "asset_pages")
     return market_data_load(spark, trades, bars, pages, fresh_folder(spark, "market-load"))
+
+
+# -- reference SQL over the stored tables, used to check the jobs -------------
+
+_LINES_CTE = r"""
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS t FROM feed_lines
+           WHERE NOT (line_no = 1 AND (starts_with(file_name, 'users_')
+                                       OR starts_with(file_name, 'portfolio_')))),
+s AS (SELECT file_name, line_no,
+             list_transform(string_split(t, '|'), lambda f: CASE WHEN f = '\N' THEN NULL ELSE f END) AS fields
+      FROM l WHERE t <> ''),
+p AS (SELECT file_name, line_no, len(fields) AS n, fields[1] AS f1, fields[2] AS f2, fields[3] AS f3,
+             fields[4] AS f4 FROM s WHERE starts_with(file_name, 'portfolio_')),
+pb AS (SELECT *, CASE WHEN regexp_matches(f4, '^[+-]?[0-9]+(\.[0-9]+)?$')
+                      THEN round(TRY_CAST(f4 AS DECIMAL(38,10)), 2) END AS r FROM p),
+pc AS (SELECT file_name, line_no, substr(f1, 1, 36) AS uuid, substr(f2, 1, 36) AS user_id,
+              substr(f3, 1, 140) AS name,
+              CASE WHEN abs(r) < 100000000 THEN CAST(r AS DECIMAL(10,2)) END AS balance,
+              f4, n, f1, f2, f3 FROM pb),
+u AS (SELECT file_name, line_no, substr(fields[1], 1, 36) AS uuid, substr(fields[2], 1, 50) AS first_name,
+             substr(fields[3], 1, 50) AS last_name, substr(fields[4], 1, 50) AS email_address
+      FROM s WHERE starts_with(file_name, 'users_'))
+"""
+
+SCAN_DELIMITED_SQL = _LINES_CTE + "SELECT file_name, line_no, fields FROM s\n"
+
+LOAD_CONFORM_SQL = _LINES_CTE + """
+SELECT file_name, line_no, uuid, user_id, name, balance,
+       CAST((coalesce(length(f1), 0) > 36)::INT + (coalesce(length(f2), 0) > 36)::INT
+            + (coalesce(length(f3), 0) > 140)::INT + (f4 IS NOT NULL AND balance IS NULL)::INT
+            + (n < 4)::INT + (n > 4)::INT AS INTEGER) AS issues
+FROM pc
+"""
+
+CHECK_NOT_NULL_SQL = _LINES_CTE + """
+SELECT file_name, line_no, CASE WHEN uuid IS NULL THEN 'uuid' ELSE 'user_id' END AS column_name
+FROM pc WHERE uuid IS NULL OR user_id IS NULL
+"""
+
+CHECK_FOREIGN_KEY_SQL = _LINES_CTE + """
+SELECT file_name, line_no, uuid, user_id FROM pc
+WHERE uuid IS NOT NULL AND user_id IS NOT NULL
+  AND user_id NOT IN (SELECT uuid FROM app_users UNION SELECT uuid FROM u WHERE uuid IS NOT NULL)
+"""
+
+DEDUPE_PRIMARY_KEY_SQL = _LINES_CTE + """
+SELECT uuid, first_name, last_name, email_address, file_name, line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY file_name, line_no) AS rn
+  FROM u WHERE uuid IS NOT NULL) WHERE rn = 1
+"""
+
+MARKET_DATA_LOAD_SQL = r"""
+WITH listed AS (SELECT DISTINCT regexp_replace(regexp_replace(i.id, '[\r\n]', '', 'g'), '^\s+|\s+$', '', 'g')
+                  AS token_id FROM (SELECT unnest(data) AS i FROM asset_pages WHERE status = 'OK')),
+t AS (SELECT 'transaction' AS table_name, uuid, token_id IN (SELECT token_id FROM listed) AS ok FROM trades
+      UNION ALL
+      SELECT 'intraday_price', uuid, token_id IN (SELECT token_id FROM listed) FROM price_bars)
+SELECT table_name, count(DISTINCT uuid) FILTER (WHERE ok) AS rows_loaded,
+       count(*) FILTER (WHERE NOT ok) AS rows_rejected,
+       count(*) FILTER (WHERE ok) - count(DISTINCT uuid) FILTER (WHERE ok) AS rows_duplicate
+FROM t GROUP BY table_name
+"""

@@ -28,3 +28,27 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root), sql)
+
+
+from folioforge.plans import loading as ld
+from folioforge.plans import workforce as wf
+
+MORE = [
+    (ld.run_scan_delimited, ld.SCAN_DELIMITED_SQL),
+    (ld.run_load_conform, ld.LOAD_CONFORM_SQL),
+    (ld.run_check_not_null, ld.CHECK_NOT_NULL_SQL),
+    (ld.run_check_foreign_key, ld.CHECK_FOREIGN_KEY_SQL),
+    (ld.run_dedupe_primary_key, ld.DEDUPE_PRIMARY_KEY_SQL),
+    (ld.run_market_data_load, ld.MARKET_DATA_LOAD_SQL),
+    (wf.run_state_salary_stats, wf.STATE_SALARY_STATS_SQL),
+    (wf.run_salary_age_fit, wf.SALARY_AGE_FIT_SQL),
+    (fd.run_symbol_conflicts, fd.SYMBOL_CONFLICTS_SQL),
+    (fd.run_token_upsert_latest, fd.TOKEN_UPSERT_LATEST_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_more_match_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), duck(root), sql)

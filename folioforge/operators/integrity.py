@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -58,11 +58,16 @@ def split_foreign_key(child: DataFrame, column: str, parent: DataFrame,
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep the first row per key under ``order`` (a primary-key dedupe).
 
-    Groups are expected to be small (a key repeated a few times), so a ranked
-    window per key is the right tool; the shuffle is on the key.
+    Written as an aggregation (``min_by`` of the row under the ordering key)
+    rather than a ranked window, so each map partition keeps one candidate
+    per key before the shuffle: a key repeated millions of times costs one
+    row per partition, not one sorted group in a single task.  ``order`` must
+    be unique within a key (file position, feed position).
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    rest = [c for c in df.columns if c not in keys]
+    ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
+    best = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), ordering).alias("__row"))
+    return best.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
 def orphan_counts(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:

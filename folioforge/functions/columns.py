@@ -96,3 +96,24 @@ def date_stamp(ts: str | Column) -> Column:
 def round_half_up(c: str | Column, scale: int) -> Column:
     """Decimal rounding half away from zero (Spark's ``round`` on decimals)."""
     return F.round(col(c), scale)
+
+
+def round_product(a: str | Column, b: str | Column, scale: int, whole_digits: int = 10,
+                  fraction_digits: int = 11) -> Column:
+    """``round(a * b, scale)`` half away from zero, without an intermediate rounding.
+
+    Spark types a product of two wide decimals (say DECIMAL(25,6) times
+    DECIMAL(20,11)) with fewer fraction digits than the exact product has, so
+    the product is rounded once on the way and a second ``round`` can land one
+    unit off.  Splitting ``b`` into its whole part and its fraction keeps both
+    partial products exact: ``a * whole`` has no more fraction digits than
+    ``a`` and ``a * fraction`` fits DECIMAL(38) at full scale.  Both parts
+    carry the sign of the product, so rounding the second and adding the first
+    equals rounding the sum.  ``b`` must have at most ``whole_digits`` whole
+    digits and ``fraction_digits`` fraction digits.
+    """
+    a, b = col(a), col(b)
+    frac = b % F.lit(1)
+    whole = (b - frac).cast(f"decimal({whole_digits},0)")
+    exact_frac = frac.cast(f"decimal({fraction_digits},{fraction_digits})")
+    return F.round(a * whole, scale) + F.round(a * exact_frac, scale)

@@ -279,3 +279,9 @@ def run_users_without_portfolio(spark: SparkSession, root: str) -> DataFrame:
 
 def run_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return run_summary(*read_tables(spark, root, "app_users", "portfolios", "buy_requests"))
+
+HEAVY_BUYERS_APPROX_SQL = """
+WITH u AS (SELECT user_id, count(DISTINCT seq) AS buys_estimate FROM buy_requests GROUP BY user_id)
+SELECT user_id, buys_estimate FROM u
+WHERE buys_estimate >= 0.01 * (SELECT count(DISTINCT seq) FROM buy_requests)
+"""

@@ -217,7 +217,7 @@ def run_portfolio_holdings(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reference SQL over the stored tables, used to check the jobs -------------
 
-_POSTING_CTES = r"""
+POSTING_CTES = r"""
 WITH b AS (SELECT DISTINCT ON (seq) seq, user_id, token_id, volume, ts FROM buy_requests),
 items AS (SELECT unnest(data) AS i FROM asset_pages WHERE status = 'OK'),
 listed AS (SELECT DISTINCT regexp_replace(regexp_replace(i.id, '[\r\n]', '', 'g'), '^\s+|\s+$', '', 'g')
@@ -235,24 +235,24 @@ lots AS (SELECT seq, concat_ws('-', substr(h, 1, 8), substr(h, 9, 4), substr(h,
                 portfolio_id, token_id, volume, user_id, ts FROM a)
 """
 
-BUY_RESOLVE_PORTFOLIO_SQL = _POSTING_CTES + """
+BUY_RESOLVE_PORTFOLIO_SQL = POSTING_CTES + """
 SELECT b.seq, b.user_id, choice.portfolio_id, coalesce(choice.portfolio_count, 0) AS portfolio_count
 FROM b LEFT JOIN choice ON b.user_id = choice.user_id
 """
 
-BUY_POSTING_SQL = _POSTING_CTES + """
+BUY_POSTING_SQL = POSTING_CTES + """
 SELECT seq, position_id, portfolio_id, token_id, volume FROM lots
 """
 
-BUY_LEDGER_SQL = _POSTING_CTES + """
+BUY_LEDGER_SQL = POSTING_CTES + """
 SELECT seq, portfolio_id, position_id, date_trunc('second', ts) AS position_date, 'buy' AS action FROM lots
 """
 
-BUY_REJECTS_SQL = _POSTING_CTES + """
+BUY_REJECTS_SQL = POSTING_CTES + """
 SELECT seq, user_id, token_id, volume, reason FROM c WHERE reason IS NOT NULL
 """
 
-BUY_BALANCES_SQL = _POSTING_CTES + """,
+BUY_BALANCES_SQL = POSTING_CTES + """,
 last AS (SELECT user_id, arg_max_null(volume, seq) AS v FROM lots GROUP BY user_id),
 p AS (SELECT DISTINCT ON (uuid) uuid, user_id, balance FROM portfolios)
 SELECT p.uuid, p.user_id,
@@ -261,7 +261,7 @@ SELECT p.uuid, p.user_id,
 FROM p LEFT JOIN last ON p.user_id = last.user_id
 """
 
-PORTFOLIO_HOLDINGS_SQL = _POSTING_CTES + """
+PORTFOLIO_HOLDINGS_SQL = POSTING_CTES + """
 SELECT portfolio_id, token_id, CAST(coalesce(sum(volume), 0) AS DECIMAL(25,6)) AS total_volume,
        count(*) AS buy_count, min(ts) AS first_ts, max(ts) AS last_ts
 FROM lots GROUP BY portfolio_id, token_id

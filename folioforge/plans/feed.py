@@ -367,3 +367,33 @@ SELECT token_id, arg_max_null(it.symbol, (run_date, run_id, page, position)) AS
        min(run_date) AS first_seen, max(run_date) AS last_seen, count(DISTINCT run_id) AS runs_listed
 FROM l GROUP BY token_id
 """
+
+_USABLE_LISTINGS = r"""
+WITH p AS (SELECT *, min(CASE WHEN status <> 'OK' OR data IS NULL OR len(data) = 0 THEN page END)
+                     OVER (PARTITION BY run_id) AS stop FROM asset_pages),
+i AS (SELECT run_id, run_date, page, unnest(range(1, len(data) + 1)) AS position, unnest(data) AS it
+      FROM p WHERE stop IS NULL OR page < stop)
+"""
+
+TOKEN_HISTORY_SQL = _USABLE_LISTINGS + r""",
+l AS (SELECT *, regexp_replace(regexp_replace(it.id, '[\r\n]', '', 'g'), '^\s+|\s+$', '', 'g') AS token_id
+      FROM i WHERE it.id IS NOT NULL),
+r AS (SELECT token_id, run_id, run_date, arg_max_null(it.symbol, (page, position)) AS symbol,
+             arg_max_null(it.slug, (page, position)) AS slug FROM l GROUP BY token_id, run_id, run_date),
+f AS (SELECT *, row_number() OVER w = 1
+                OR symbol IS DISTINCT FROM lag(symbol) OVER w OR slug IS DISTINCT FROM lag(slug) OVER w AS new
+      FROM r WINDOW w AS (PARTITION BY token_id ORDER BY run_date, run_id)),
+v AS (SELECT *, sum(new::INT) OVER (PARTITION BY token_id ORDER BY run_date, run_id) AS version FROM f)
+SELECT token_id, CAST(version AS INTEGER) AS version, symbol, slug, run_date AS valid_from,
+       lead(run_date) OVER (PARTITION BY token_id ORDER BY version) AS valid_to
+FROM v WHERE new
+"""
+
+ASSET_EXPORT_SQL = _USABLE_LISTINGS + r""",
+w AS (SELECT * FROM i WHERE it.symbol IS NOT NULL AND it.symbol <> ''
+      AND NOT coalesce(regexp_matches(it.id, '[|\r\n]'), false)
+      AND NOT coalesce(regexp_matches(it.symbol, '[|\r\n]'), false)
+      AND NOT coalesce(regexp_matches(it.slug, '[|\r\n]'), false))
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY page, position) AS line_no,
+       it.id AS id, it.symbol AS symbol, it.slug AS slug FROM w
+"""

@@ -156,3 +156,13 @@ def run_buy_generation(spark: SparkSession, root: str) -> DataFrame:
     buys = spark.read.parquet(f"{out}/buys")
     generation_report(buys).write.parquet(f"{out}/report")
     return buys
+
+
+DEFAULT_PORTFOLIOS_SQL = """
+WITH u AS (SELECT DISTINCT uuid FROM app_users WHERE uuid IS NOT NULL),
+h AS (SELECT uuid, md5('0:portfolio:' || uuid) AS h FROM u)
+SELECT uuid AS user_id, concat_ws('-', substr(h, 1, 8), substr(h, 9, 4), substr(h, 13, 4), substr(h, 17, 4),
+                                  substr(h, 21, 12)) AS uuid,
+       'Default Portfolio' AS name, CAST(0 AS DECIMAL(10,2)) AS balance
+FROM h
+"""

@@ -347,3 +347,91 @@ SELECT table_name, count(DISTINCT uuid) FILTER (WHERE ok) AS rows_loaded,
        count(*) FILTER (WHERE ok) - count(DISTINCT uuid) FILTER (WHERE ok) AS rows_duplicate
 FROM t GROUP BY table_name
 """
+
+SEED_LOAD_SQL = _LINES_CTE + """,
+users AS (SELECT DISTINCT uuid FROM u WHERE uuid IS NOT NULL),
+a AS (SELECT substr(fields[1], 1, 36) AS uuid FROM s WHERE starts_with(file_name, 'assets_'))
+SELECT 'user' AS table_name, count(DISTINCT uuid) AS rows_loaded, count(*) - count(DISTINCT uuid) AS rows_rejected
+FROM u
+UNION ALL
+SELECT 'portfolio', count(DISTINCT uuid) FILTER (WHERE ok), count(*) - count(DISTINCT uuid) FILTER (WHERE ok)
+FROM (SELECT uuid, uuid IS NOT NULL AND user_id IS NOT NULL AND user_id IN (SELECT uuid FROM users) AS ok FROM pc)
+UNION ALL
+SELECT 'token', count(DISTINCT uuid), count(*) - count(DISTINCT uuid) FROM a
+"""
+
+LOAD_WARNINGS_SQL = _LINES_CTE + """,
+a AS (SELECT file_name, line_no, len(fields) AS n, fields[1] AS f1, fields[2] AS f2, fields[3] AS f3
+      FROM s WHERE starts_with(file_name, 'assets_')),
+ur AS (SELECT file_name, line_no, len(fields) AS n, fields[1] AS f1, fields[2] AS f2, fields[3] AS f3,
+              fields[4] AS f4 FROM s WHERE starts_with(file_name, 'users_')),
+users AS (SELECT DISTINCT uuid FROM u WHERE uuid IS NOT NULL),
+pk AS (SELECT *, uuid IS NOT NULL AND user_id IS NOT NULL AND user_id IN (SELECT uuid FROM users) AS ok FROM pc),
+pr AS (SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY file_name, line_no) AS rn FROM pk WHERE ok),
+urk AS (SELECT file_name, line_no, substr(f1, 1, 36) AS uuid,
+               row_number() OVER (PARTITION BY substr(f1, 1, 36) ORDER BY file_name, line_no) AS rn
+        FROM ur WHERE f1 IS NOT NULL),
+ak AS (SELECT file_name, line_no, substr(f1, 1, 36) AS uuid,
+              row_number() OVER (PARTITION BY substr(f1, 1, 36) ORDER BY file_name, line_no) AS rn
+       FROM a WHERE f1 IS NOT NULL)
+SELECT file_name, line_no, 'uuid' AS column_name, 'truncated' AS code FROM ur WHERE length(f1) > 36
+UNION ALL SELECT file_name, line_no, 'first_name', 'truncated' FROM ur WHERE length(f2) > 50
+UNION ALL SELECT file_name, line_no, 'last_name', 'truncated' FROM ur WHERE length(f3) > 50
+UNION ALL SELECT file_name, line_no, 'email_address', 'truncated' FROM ur WHERE length(f4) > 50
+UNION ALL SELECT file_name, line_no, NULL, 'too_few_fields' FROM ur WHERE n < 4
+UNION ALL SELECT file_name, line_no, NULL, 'too_many_fields' FROM ur WHERE n > 4
+UNION ALL SELECT file_name, line_no, 'uuid', 'null_key' FROM ur WHERE f1 IS NULL
+UNION ALL SELECT file_name, line_no, 'uuid', 'duplicate_key' FROM urk WHERE rn > 1
+UNION ALL SELECT file_name, line_no, 'uuid', 'truncated' FROM pc WHERE length(f1) > 36
+UNION ALL SELECT file_name, line_no, 'user_id', 'truncated' FROM pc WHERE length(f2) > 36
+UNION ALL SELECT file_name, line_no, 'name', 'truncated' FROM pc WHERE length(f3) > 140
+UNION ALL SELECT file_name, line_no, 'balance', 'bad_number' FROM pc WHERE f4 IS NOT NULL AND balance IS NULL
+UNION ALL SELECT file_name, line_no, NULL, 'too_few_fields' FROM pc WHERE n < 4
+UNION ALL SELECT file_name, line_no, NULL, 'too_many_fields' FROM pc WHERE n > 4
+UNION ALL SELECT file_name, line_no, 'uuid', 'null_key' FROM pc WHERE uuid IS NULL
+UNION ALL SELECT file_name, line_no, 'user_id', 'null_key' FROM pc WHERE user_id IS NULL
+UNION ALL SELECT file_name, line_no, 'user_id', 'orphan' FROM pk
+          WHERE uuid IS NOT NULL AND user_id IS NOT NULL AND NOT ok
+UNION ALL SELECT file_name, line_no, 'uuid', 'duplicate_key' FROM pr WHERE rn > 1
+UNION ALL SELECT file_name, line_no, 'uuid', 'truncated' FROM a WHERE length(f1) > 36
+UNION ALL SELECT file_name, line_no, 'symbol', 'truncated' FROM a WHERE length(f2) > 10
+UNION ALL SELECT file_name, line_no, 'name', 'truncated' FROM a WHERE length(f3) > 50
+UNION ALL SELECT file_name, line_no, NULL, 'too_few_fields' FROM a WHERE n < 3
+UNION ALL SELECT file_name, line_no, NULL, 'too_many_fields' FROM a WHERE n > 3
+UNION ALL SELECT file_name, line_no, 'uuid', 'null_key' FROM a WHERE f1 IS NULL
+UNION ALL SELECT file_name, line_no, 'uuid', 'duplicate_key' FROM ak WHERE rn > 1
+"""
+
+_STORED_TOKENS_CTE = r""",
+st_p AS (SELECT *, min(CASE WHEN status <> 'OK' OR data IS NULL OR len(data) = 0 THEN page END)
+                   OVER (PARTITION BY run_id) AS stop FROM asset_pages),
+st_i AS (SELECT run_id, run_date, page, unnest(range(1, len(data) + 1)) AS position, unnest(data) AS it
+         FROM st_p WHERE stop IS NULL OR page < stop),
+st AS (SELECT substr(it.id, 1, 36) AS uuid, substr(it.symbol, 1, 10) AS symbol, substr(it.slug, 1, 50) AS name,
+              row_number() OVER (PARTITION BY substr(it.id, 1, 36) ORDER BY run_date, run_id, page, position) AS rn
+       FROM st_i WHERE it.symbol IS NOT NULL AND it.symbol <> '' AND it.id IS NOT NULL),
+stored AS (SELECT uuid, symbol, name FROM st WHERE rn = 1),
+inc AS (SELECT uuid, symbol, name FROM (
+          SELECT substr(fields[1], 1, 36) AS uuid, substr(fields[2], 1, 10) AS symbol,
+                 substr(fields[3], 1, 50) AS name,
+                 row_number() OVER (PARTITION BY substr(fields[1], 1, 36) ORDER BY file_name, line_no) AS rn
+          FROM s WHERE starts_with(file_name, 'assets_') AND fields[1] IS NOT NULL) WHERE rn = 1)
+"""
+
+TOKEN_INCREMENTAL_LOAD_SQL = _LINES_CTE + _STORED_TOKENS_CTE + """
+SELECT uuid, symbol, name FROM stored
+UNION ALL
+SELECT uuid, symbol, name FROM inc WHERE uuid NOT IN (SELECT uuid FROM stored)
+"""
+
+USER_INCREMENTAL_LOAD_SQL = _LINES_CTE + """,
+stored_u AS (SELECT DISTINCT uuid FROM app_users),
+inc_u AS (SELECT DISTINCT uuid FROM u WHERE uuid IS NOT NULL),
+users AS (SELECT uuid FROM stored_u UNION SELECT uuid FROM inc_u),
+stored_p AS (SELECT DISTINCT uuid, user_id, name, balance FROM portfolios),
+ok AS (SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY file_name, line_no) AS rn FROM pc
+       WHERE uuid IS NOT NULL AND user_id IS NOT NULL AND user_id IN (SELECT uuid FROM users))
+SELECT uuid, user_id, name, balance FROM stored_p
+UNION ALL
+SELECT uuid, user_id, name, balance FROM ok WHERE rn = 1 AND uuid NOT IN (SELECT uuid FROM stored_p)
+"""

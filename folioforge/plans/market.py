@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from folioforge.plans.buys import accepted_lots, classify, distinct_buys, holdings
+from folioforge.functions.columns import round_product
+from folioforge.plans.buys import POSTING_CTES, accepted_lots, classify, distinct_buys, holdings
 from folioforge.sources.tables import read_tables
 
 VOLUME_30 = "decimal(30,11)"
@@ -122,7 +123,7 @@ def valuation(lots: DataFrame, bars: DataFrame, as_of: dt.datetime = DEFAULT_AS_
     h = holdings(lots).select("portfolio_id", "token_id", "total_volume")
     p = prices_as_of(bars, as_of).select("token_id", F.col("close_price").alias("price"),
                                          F.col("price_datetime").alias("price_time"))
-    value = F.round(F.col("total_volume") * F.col("price"), 6).cast("decimal(38,6)")
+    value = round_product("total_volume", "price", 6).cast("decimal(38,6)")
     return h.join(p, "token_id", "left").select("portfolio_id", "token_id", "total_volume", "price",
                                                 "price_time", value.alias("value"))
 
@@ -176,3 +177,18 @@ def run_portfolio_valuation(spark: SparkSession, root: str) -> DataFrame:
         spark, root, "buy_requests", "portfolios", "asset_pages", "price_bars")
     lots = accepted_lots(classify(distinct_buys(buys), portfolios, pages))
     return valuation(lots, bars)
+
+
+# Reference SQL (DuckDB) for portfolio_valuation, used to check the job.
+PORTFOLIO_VALUATION_SQL = POSTING_CTES + """,
+h AS (SELECT portfolio_id, token_id, CAST(coalesce(sum(volume), 0) AS DECIMAL(25,6)) AS total_volume
+      FROM lots GROUP BY 1, 2),
+bm AS (SELECT token_id, price_datetime, max(close_price) AS close_price FROM price_bars
+       WHERE price_datetime IS NOT NULL AND close_price IS NOT NULL
+         AND price_datetime <= TIMESTAMP '2026-07-01 00:00:00' GROUP BY 1, 2),
+px AS (SELECT token_id, max(price_datetime) AS price_time, arg_max(close_price, price_datetime) AS price
+       FROM bm GROUP BY token_id)
+SELECT h.portfolio_id, h.token_id, h.total_volume, px.price, px.price_time,
+       CAST(round(h.total_volume * px.price, 6) AS DECIMAL(38,6)) AS value
+FROM h LEFT JOIN px ON h.token_id = px.token_id
+"""

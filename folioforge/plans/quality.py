@@ -172,3 +172,54 @@ WITH u AS (SELECT DISTINCT lower(regexp_replace(email_address, '^\s+|\s+$', '',
 SELECT email_key, count(*) AS users, list_sort(list(uuid)) AS uuids FROM u
 WHERE email_key <> '' GROUP BY email_key HAVING count(*) >= 2
 """
+
+# Columns of the stored tables, for the null-profile reference SQL.
+STORED_COLUMNS = {
+    "app_users": ("uuid", "first_name", "last_name", "email_address"),
+    "portfolios": ("uuid", "user_id", "name", "balance"),
+    "buy_requests": ("seq", "user_id", "token_id", "volume", "ts"),
+    "asset_pages": ("run_id", "run_date", "page", "status", "data"),
+    "feed_lines": ("file_name", "line_no", "line"),
+    "trades": ("uuid", "token_id", "transaction_datetime", "volume", "price"),
+    "price_bars": ("uuid", "token_id", "price_datetime", "open_price", "close_price", "trade_volume"),
+    "employees": ("eid", "name", "age", "salary", "residenceState"),
+    "departments": ("did", "floor", "supplyBudget", "stateLocated"),
+    "works_for": ("eid", "did"),
+    "manages": ("eid", "did"),
+}
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+    f"count(*) - count(\"{c}\") AS null_count FROM {t}"
+    for t, cols in STORED_COLUMNS.items() for c in cols)
+
+_LISTED = r"""(SELECT DISTINCT regexp_replace(regexp_replace(i.id, '[\r\n]', '', 'g'), '^\s+|\s+$', '', 'g')
+   FROM (SELECT unnest(data) AS i FROM asset_pages WHERE status = 'OK') WHERE i.id IS NOT NULL)"""
+
+_PARENTS = {
+    "users": "(SELECT uuid FROM app_users WHERE uuid IS NOT NULL)",
+    "tokens": _LISTED,
+    "employees": "(SELECT eid FROM employees WHERE eid IS NOT NULL)",
+    "departments": "(SELECT did FROM departments WHERE did IS NOT NULL)",
+}
+
+ORPHAN_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS child_table, '{col}' AS child_column, "
+    f"count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN {_PARENTS[parent]}) AS orphan_rows, "
+    f"count(DISTINCT {col}) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN {_PARENTS[parent]}) "
+    f"AS orphan_values, count(*) FILTER (WHERE {col} IS NULL) AS null_rows FROM {child}"
+    for child, col, parent in REFERENCES)
+
+APPEND_ROWS_SQL = "SELECT uuid, first_name, last_name, email_address FROM app_users"
+
+SINK_DELIMITED_SQL = """
+SELECT 'uuid|first_name|last_name|email_address' AS line
+UNION ALL
+SELECT coalesce(uuid, '') || '|' || coalesce(first_name, '') || '|' || coalesce(last_name, '') || '|'
+       || coalesce(email_address, '') FROM app_users
+"""
+
+PARAMETERIZED_QUERY_SQL = """
+WITH o AS (SELECT user_id FROM portfolios GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+SELECT uuid, user_id, name, balance FROM portfolios WHERE user_id = (SELECT user_id FROM o)
+"""

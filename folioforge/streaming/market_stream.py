@@ -51,3 +51,11 @@ def run_trade_stream_bars(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_folder(spark, "trade-stream-bars")
     run_to_end(start_hourly_bars(file_stream(spark, root, TRADE_SCHEMA, glob="trades.parquet"), out))
     return read_hourly_bars(spark, out)
+
+
+TRADE_STREAM_BARS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trades WHERE transaction_datetime IS NOT NULL)
+SELECT token_id, date_trunc('hour', transaction_datetime) AS window_start, count(*) AS trades,
+       CAST(coalesce(sum(volume), 0) AS DECIMAL(30,11)) AS volume, min(price) AS low, max(price) AS high
+FROM t GROUP BY 1, 2
+"""

@@ -52,3 +52,33 @@ MORE = [
 def test_more_match_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root), sql)
+
+
+from folioforge.plans import buyers as by
+from folioforge.plans import generate as gn
+from folioforge.streaming import market_stream as ms
+
+EVEN_MORE = [
+    (ld.run_seed_load, ld.SEED_LOAD_SQL),
+    (ld.run_load_warnings, ld.LOAD_WARNINGS_SQL),
+    (ld.run_token_incremental_load, ld.TOKEN_INCREMENTAL_LOAD_SQL),
+    (ld.run_user_incremental_load, ld.USER_INCREMENTAL_LOAD_SQL),
+    (fd.run_token_history, fd.TOKEN_HISTORY_SQL),
+    (fd.run_asset_export, fd.ASSET_EXPORT_SQL),
+    (qa.run_null_profile, qa.NULL_PROFILE_SQL),
+    (qa.run_orphan_report, qa.ORPHAN_REPORT_SQL),
+    (qa.run_append_rows, qa.APPEND_ROWS_SQL),
+    (qa.run_sink_delimited, qa.SINK_DELIMITED_SQL),
+    (qa.run_parameterized_query, qa.PARAMETERIZED_QUERY_SQL),
+    (mk.run_portfolio_valuation, mk.PORTFOLIO_VALUATION_SQL),
+    (gn.run_default_portfolios, gn.DEFAULT_PORTFOLIOS_SQL),
+    (by.run_heavy_buyers_approx, by.HEAVY_BUYERS_APPROX_SQL),
+    (ms.run_trade_stream_bars, ms.TRADE_STREAM_BARS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", EVEN_MORE, ids=[c[0].__name__ for c in EVEN_MORE])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_even_more_match_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), duck(root), sql)

@@ -1,0 +1,25 @@
+"""Join helpers that decide a broadcast from a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from folioforge.session import cut_lineage
+
+# Largest number of rows sent whole to every task.  The helpers below are
+# used for narrow derived tables (a few short columns), so this stays in the
+# tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` written to the checkpoint folder, marked for broadcast when it
+    holds at most ``max_rows`` rows and left to a shuffle join otherwise.
+
+    The row count is measured on the materialised table, so the decision
+    holds whatever the optimizer estimates, and the join reads the stored
+    copy instead of recomputing it.
+    """
+    stored = cut_lineage(df)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -1,23 +1,27 @@
 """Token feed jobs: listings, symbol lookups, run reports, token tables, export.
 
-Feed pages are small next to the buy tables (a run is a few dozen pages), but
-the jobs keep to the same shape as the large ones: explode items once, group
-by a key, never collect to the driver.
+The jobs keep to the shape that holds when one run carries a large share of
+all pages: explode items once, group by a key with map-side combining, and
+number lines with running sums over one row per page instead of a window
+over a whole run; nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from folioforge.functions.columns import clean_key, upper_key
+from folioforge.operators.joins import broadcast_if_small
+from folioforge.operators.numbering import exclusive_running_sum
 from folioforge.session import fresh_folder
 from folioforge.sources import delimited
 from folioforge.sources.asset_pages import (DEFAULT_SYMBOLS, explode_items, listing_key,
-                                             ok_items, page_failed, scan_items, with_stop_page)
+                                             ok_items, page_failed, scan_items, usable_pages,
+                                             with_stop_page)
 from folioforge.sources.tables import read_tables
 
 ITEM_COLUMNS = ["run_id", "page", "position", "id", "symbol", "slug"]
@@ -263,15 +267,44 @@ def export_lines(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines to write per run, items that cannot be written unquoted).
 
     Lines are numbered 1.. per run in page then position order, over the
-    writable items only.  A window per run numbers them; a run's listing is
-    bounded by the feed size.
+    writable items only.  Each page's writable items are filtered inside its
+    array, so a line number is the count of writable items on the run's
+    earlier pages (a distributed running sum over one row per page) plus the
+    item's place among its page's writable items.  No task ever holds a
+    whole run.
     """
-    items = scan_items(pages).where(has_symbol())
-    bad = delimited.needs_quoting("id", "symbol", "slug")
-    writable = items.where(~bad)
-    w = Window.partitionBy("run_id").orderBy("page", "position")
-    lines = writable.withColumn("line_no", F.row_number().over(w).cast("long"))
-    return lines, items.where(bad)
+    tagged = F.transform("data", lambda x, i: F.struct(
+        (i + 1).cast("int").alias("position"), x["id"].alias("id"), x["symbol"].alias("symbol"),
+        x["slug"].alias("slug")))
+
+    def listed(x: Column) -> Column:
+        return x["symbol"].isNotNull() & (x["symbol"] != "")
+
+    def unquotable(x: Column) -> Column:
+        return (F.coalesce(x["id"].rlike("[|\r\n]"), F.lit(False))
+                | F.coalesce(x["symbol"].rlike("[|\r\n]"), F.lit(False))
+                | F.coalesce(x["slug"].rlike("[|\r\n]"), F.lit(False)))
+
+    per_page = usable_pages(pages).select(
+        "run_id", "run_date", "page", tagged.alias("__items")).select(
+        "run_id", "run_date", "page",
+        F.filter("__items", lambda x: listed(x) & ~unquotable(x)).alias("__ok"),
+        F.filter("__items", lambda x: listed(x) & unquotable(x)).alias("__bad"))
+    counts = per_page.select("run_id", "page", F.size("__ok").cast("long").alias("__n"))
+    offsets = broadcast_if_small(
+        exclusive_running_sum(counts, "__n", order=["page"], groups=["run_id"], out="__before")
+        .select(F.col("run_id").alias("__orun"), F.col("page").alias("__opage"), "__before"))
+    placed = per_page.join(offsets, per_page["run_id"].eqNullSafe(offsets["__orun"])
+                           & (per_page["page"] == offsets["__opage"]), "left")
+    item_cols = [F.col("__it.position").alias("position"), F.col("__it.id").alias("id"),
+                 F.col("__it.symbol").alias("symbol"), F.col("__it.slug").alias("slug")]
+    lines = placed.select("run_id", "run_date", "page", "__before",
+                          F.posexplode("__ok").alias("__i", "__it")).select(
+        "run_id", "run_date", "page", *item_cols,
+        (F.col("__before") + F.col("__i") + 1).cast("long").alias("line_no"))
+    bad = per_page.select("run_id", "run_date", "page", F.explode("__bad").alias("__it")).select(
+        "run_id", "run_date", "page", *item_cols)
+    return lines, bad
 
 
 def export_assets(spark: SparkSession, pages: DataFrame, out: str) -> DataFrame:

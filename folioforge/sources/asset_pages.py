@@ -8,11 +8,12 @@ part of the run's listing.  Items keep their 1-based position in the page.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folioforge.functions.columns import clean_key
+from folioforge.operators.joins import broadcast_if_small
 
 ITEM = T.StructType([T.StructField("id", T.StringType()), T.StructField("symbol", T.StringType()),
                      T.StructField("slug", T.StringType())])
@@ -31,14 +32,24 @@ def page_failed() -> Column:
             | (F.coalesce(F.size("data"), F.lit(0)) == 0))
 
 
+def run_stops(pages: DataFrame) -> DataFrame:
+    """Per run: ``stop_page``, its lowest failed or empty page (null if none).
+
+    A plain aggregation, combined on the map side, so a run with very many
+    pages still ends as one small row.
+    """
+    return pages.groupBy("run_id").agg(F.min(F.when(page_failed(), F.col("page"))).alias("stop_page"))
+
+
 def with_stop_page(pages: DataFrame) -> DataFrame:
-    """Add ``stop_page``: the run's lowest failed or empty page (null if none).
+    """Add ``stop_page`` to every page row (null if its run has none).
 
-    A window over the run keeps it to one shuffle of page rows on run_id;
-    runs hold at most a few dozen pages.
+    The per-run stops are measured and broadcast when small, so the page
+    rows, data included, are not shuffled; null run ids form one run.
     """
-    w = Window.partitionBy("run_id")
-    return pages.withColumn("stop_page", F.min(F.when(page_failed(), F.col("page"))).over(w))
+    stops = broadcast_if_small(run_stops(pages).withColumnRenamed("run_id", "__stop_run"))
+    joined = pages.join(stops, pages["run_id"].eqNullSafe(stops["__stop_run"]), "left")
+    return joined.select(*pages.columns, "stop_page")
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ partitioning, and a retried task regenerates exactly the rows it lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folioforge.functions.columns import clean_key, draw, email, exp_volume, rand_int, row_uuid
+from folioforge.operators.numbering import row_numbers
 from folioforge.session import fresh_folder
 from folioforge.sources.asset_pages import DEFAULT_SYMBOLS, listing_key, ok_items
 from folioforge.sources.tables import read_tables
@@ -62,15 +64,56 @@ def _distinct_users(app_users: DataFrame) -> DataFrame:
             .select("uuid", "n.first_name", "n.last_name"))
 
 
+# Largest group numbered by a window inside one task.
+WINDOW_ROWS = 1_000_000
+
+
+def smallest_draws(keyed: DataFrame, n: int, population: int, groups: Sequence[str] = (),
+                   group_count: int = 1, out: str = "rank") -> DataFrame:
+    """Per group, the ``n`` rows with the smallest uniform draw ``u`` (ties by
+    ``uuid``), numbered 1..n in ``out``; every row of a group smaller than n.
+
+    ``population`` is the number of rows per group and ``group_count`` the
+    number of groups.  Draws are uniform on
+    [0, 1), so a threshold that expects n plus ten standard deviations lets
+    through the winners of every group while dropping almost all other rows
+    before any shuffle.  The one job that counts the survivors per group
+    also measures the largest group: groups of at most ``WINDOW_ROWS`` rows
+    are numbered by a window, larger ones by a distributed running count, so
+    no unbounded group is ever gathered into one task.  Should a group fall
+    short of min(n, population) below the threshold, all rows are ranked
+    instead, so the result is exact either way.
+    """
+    want = min(n, population)
+    threshold = min(1.0, (n + 10 * math.sqrt(n) + 10) / max(population, 1))
+    cand = keyed.where(F.col("u") < F.lit(threshold))
+    widest = population
+    if threshold < 1.0 and want > 0:
+        sizes = cand.groupBy(*groups).agg(F.count(F.lit(1)).alias("__c")).agg(
+            F.count(F.when(F.col("__c") >= want, 1)).alias("covered"), F.max("__c").alias("widest")).first()
+        if sizes["covered"] < group_count:
+            cand = keyed
+        else:
+            widest = sizes["widest"]
+    if widest <= WINDOW_ROWS:
+        # every group is known to be small: number it in one task
+        w = Window.partitionBy(*groups).orderBy("u", "uuid")
+        ranked = cand.withColumn(out, F.row_number().over(w).cast("long"))
+    else:
+        ranked = row_numbers(cand, order=["u", "uuid"], groups=list(groups), out=out)
+    return ranked.where(F.col(out) <= n)
+
+
 def sample_users(app_users: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
     """Exactly min(n, users) distinct users, uniformly without replacement.
 
-    Each user gets a seeded uniform key; the n smallest keys win.  Spark runs
-    this as a top-n per partition and one merge of n rows per partition.
+    Each user gets a seeded uniform key; the n smallest keys win
+    (:func:`smallest_draws`).
     """
-    users = _distinct_users(app_users)
-    key = draw(seed, "sample", "uuid")
-    return users.orderBy(key, "uuid").limit(n)
+    users = _distinct_users(app_users).persist()
+    keyed = users.withColumn("u", draw(seed, "sample", "uuid"))
+    picked = smallest_draws(keyed, n, users.count())
+    return picked.select("uuid", "first_name", "last_name")
 
 
 def symbol_weights(pages: DataFrame, symbols: Sequence[str] = DEFAULT_SYMBOLS) -> DataFrame:
@@ -106,18 +149,19 @@ def generate_buys(spark: SparkSession, app_users: DataFrame, pages: DataFrame, r
     """Buy requests: per round a drawn token, a fresh sample of users, and
     1..max_transactions buys per sampled user with exponential volumes.
 
-    Each user is given one seeded key per round; a partial top-n per round
-    and map partition keeps the shuffle to rounds * num_users rows per
-    partition.  ``seq`` increases by round, then user, then buy.
+    Each user is given one seeded key per round and the num_users smallest
+    keys of each round are kept (:func:`smallest_draws`), so only about
+    rounds * num_users rows are ever shuffled.  ``seq`` increases by round,
+    then user, then buy.
     """
     if max_transactions < 1:
         raise ValueError("max_transactions must be at least 1")
-    users = app_users.select("uuid").where("uuid is not null").distinct()
+    users = app_users.select("uuid").where("uuid is not null").distinct().persist()
     per_round = users.select("uuid", F.explode(F.sequence(F.lit(1), F.lit(rounds))).alias("round"))
     round_key = F.concat_ws(":", F.col("round").cast("string"), F.col("uuid"))
     per_round = per_round.withColumn("u", draw(seed, "sample", round_key))
-    w = Window.partitionBy("round").orderBy("u", "uuid")
-    sampled = per_round.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= num_users)
+    sampled = smallest_draws(per_round, num_users, users.count(), groups=["round"],
+                             group_count=rounds)
     k = rand_int(draw(seed, "count", round_key), 1, max_transactions)
     each = sampled.select("round", "rank", "uuid", F.explode(F.sequence(F.lit(1), k)).alias("j"))
     vol_key = F.concat_ws(":", F.col("round").cast("string"), F.col("uuid"), F.col("j").cast("string"))

@@ -121,3 +121,32 @@ def test_generate_buys_shape(spark, odd):
                               max_transactions=5, seed=2).collect()
     assert sorted(rows) == sorted(again)
     assert all(r.volume is not None and r.volume >= 0 for r in rows)
+
+
+def _brute_smallest(rows, n):
+    by_group = collections.defaultdict(list)
+    for g, uuid, u in rows:
+        by_group[g].append((u, uuid))
+    return {(g, uuid): rank for g, items in by_group.items()
+            for rank, (u, uuid) in enumerate(sorted(items)[:n], start=1)}
+
+
+@pytest.mark.parametrize("claimed", [None, 10 ** 7])
+def test_smallest_draws_matches_sorting(spark, claimed):
+    import random
+    rnd = random.Random(5)
+    # made-up keys; a few draws repeat so the uuid tie-break matters
+    rows = [(g, f"id{i:05d}", round(rnd.random(), 3)) for g in (1, 2, 3) for i in range(4000)]
+    df = spark.createDataFrame(rows, "round int, uuid string, u double")
+    # claiming a far larger population forces a threshold too tight to hold
+    # n rows, which must fall back to ranking every row
+    population = claimed or 4000
+    got = gen.smallest_draws(df, 40, population, groups=["round"], group_count=3).collect()
+    assert {(r["round"], r.uuid): r.rank for r in got} == _brute_smallest(rows, 40)
+
+
+def test_smallest_draws_without_groups_and_small_population(spark):
+    rows = [(0, f"u{i}", (i * 37 % 11) / 11) for i in range(7)]
+    df = spark.createDataFrame(rows, "g int, uuid string, u double").drop("g")
+    got = gen.smallest_draws(df, 50, 7).collect()
+    assert sorted(r.rank for r in got) == list(range(1, 8))

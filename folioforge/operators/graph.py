@@ -54,22 +54,30 @@ def shortest_reach(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     ``edges`` has ``(src, dst)``.  Each round extends only the pairs first
     reached in the previous round (semi-naive evaluation) and drops pairs
-    already known.  Cost grows with the size of the closure, so this is
-    meant for graphs whose closure is of manageable size (here: departments).
+    already known.  Each level is checkpointed once and the levels are only
+    unioned, never rewritten.  Cost grows with the size of the closure, so
+    this is meant for graphs whose closure is of manageable size (here:
+    departments).
     """
     checkpoint_root(edges.sparkSession)
     e = cut_lineage(edges.select("src", "dst").where("src is not null and dst is not null").distinct())
-    reach = cut_lineage(e.withColumn("dist", F.lit(1)))
-    frontier = reach
+    levels = [cut_lineage(e.withColumn("dist", F.lit(1)))]
     for level in range(2, max_rounds + 2):
-        step = (frontier.select("src", F.col("dst").alias("mid"))
+        known = _union_all(levels).select("src", "dst")
+        step = (levels[-1].select("src", F.col("dst").alias("mid"))
                 .join(e.select(F.col("src").alias("mid"), "dst"), "mid")
                 .select("src", "dst").distinct()
-                .join(reach.select("src", "dst"), ["src", "dst"], "left_anti")
+                .join(known, ["src", "dst"], "left_anti")
                 .withColumn("dist", F.lit(level)))
         step = cut_lineage(step)
         if step.limit(1).count() == 0:
             break
-        reach = cut_lineage(reach.unionByName(step))
-        frontier = step
-    return reach
+        levels.append(step)
+    return _union_all(levels)
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -14,12 +14,8 @@ def _pairs(df, a, b):
             if not pd.isna(x) and not pd.isna(y)}
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_org_reach_matches_breadth_first_search(spark, request, which):
-    root = request.getfixturevalue(which)
-    w = pd.read_parquet(os.path.join(root, "works_for.parquet"))
-    m = pd.read_parquet(os.path.join(root, "manages.parquet"))
-    wp, mp = _pairs(w, "eid", "did"), _pairs(m, "eid", "did")
+def _bfs_reach(wp, mp):
+    """(above, levels) per employee by breadth-first search over 'managed by'."""
     by_dept = collections.defaultdict(set)
     for e, d in mp:
         by_dept[d].add(e)
@@ -40,6 +36,31 @@ def test_org_reach_matches_breadth_first_search(spark, request, which):
                         nxt.append(y)
             todo = nxt
         want[int(e)] = (len(dist), max(dist.values()) if dist else 0)
+    return want
+
+
+@pytest.mark.parametrize("limit", [64, 1])
+def test_org_reach_hand_built_cycles_and_self_management(spark, monkeypatch, limit):
+    # 1 works for 10 and manages 20; 2 works for 20 and manages 30; 3 works
+    # for 30 and manages 10 (a cycle).  4 works for 10 and 40 and is the only
+    # manager of 40, the deepest level above it; 5 manages its own department
+    # 50 only.  Limit 1 sends every multi-department employee down the
+    # pair-by-pair path.
+    wp = {(1, 10), (2, 20), (3, 30), (4, 10), (4, 40), (5, 50), (6, 40), (6, 50), (7, 60)}
+    mp = {(2, 10), (3, 20), (1, 30), (4, 40), (5, 50), (6, 60), (1, 40)}
+    monkeypatch.setattr(org, "SET_LIMIT", limit)
+    w = spark.createDataFrame(sorted(wp), "eid long, did long")
+    m = spark.createDataFrame(sorted(mp), "eid long, did long")
+    got = {r.eid: (r.above, r.levels) for r in org.org_reach(w, m).collect()}
+    assert got == _bfs_reach(wp, mp)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_org_reach_matches_breadth_first_search(spark, request, which):
+    root = request.getfixturevalue(which)
+    w = pd.read_parquet(os.path.join(root, "works_for.parquet"))
+    m = pd.read_parquet(os.path.join(root, "manages.parquet"))
+    want = _bfs_reach(_pairs(w, "eid", "did"), _pairs(m, "eid", "did"))
     got = {r.eid: (r.above, r.levels) for r in org.run_org_reach(spark, root).collect()}
     assert got == want
 

@@ -95,3 +95,28 @@ def test_post_buys_rerun_and_batches(spark, tmp_path):
     snap = spark.read.parquet(f"{out}/portfolio").where("batch = 1")
     assert {r.uuid: r.balance for r in snap.collect()}["p1"] == Decimal("0.13")
     assert second.count() == 3
+
+
+def test_late_buys_with_clustered_seqs_and_small_blocks(spark):
+    import random
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 1, 1)
+    # made-up requests: two far-apart seq clusters, jittered times, one
+    # replayed request and a few null times
+    seqs = list(range(1, 120)) + list(range(10 ** 12, 10 ** 12 + 60))
+    rows = []
+    for i, s in enumerate(seqs):
+        ts = None if i % 37 == 5 else base + dt.timedelta(seconds=i * 60 - rnd.randint(0, 400))
+        rows.append((s, f"user{i % 9}", "tok", Decimal("1.000000"), ts))
+    rows.append(rows[10])
+    df = spark.createDataFrame(rows, "seq long, user_id string, token_id string, "
+                                     "volume decimal(25,6), ts timestamp_ntz")
+    got = {r.seq: (r.max_prior_ts, r.lag_seconds) for r in by.late_buys(df, rows_per_block=7).collect()}
+    want, best = {}, None
+    for s, _, _, _, ts in sorted(set(rows)):
+        if ts is None:
+            continue
+        if best is not None and ts < best:
+            want[s] = (best, int((best - ts).total_seconds()))
+        best = ts if best is None else max(best, ts)
+    assert got == want

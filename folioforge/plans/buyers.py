@@ -170,6 +170,7 @@ def late_buys(buy_requests: DataFrame, rows_per_block: int = 1_000_000) -> DataF
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("block", F.max("bmax").over(before).alias("prev_max"))
     inside = Window.partitionBy("block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    # prefix has one row per block: at most n / rows_per_block rows
     prior = (b.withColumn("in_max", F.max("ts").over(inside))
              .join(F.broadcast(prefix), "block", "left")
              .withColumn("max_prior_ts", F.greatest("in_max", "prev_max")))

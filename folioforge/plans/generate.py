@@ -139,6 +139,7 @@ def draw_tokens(spark: SparkSession, pages: DataFrame, symbols: Sequence[str] =
     rounds = spark.range(1, num_tokens + 1).select(
         F.col("id").cast("int").alias("round"), draw(seed, "round", "id").alias("u"))
     slot = F.floor(F.col("u") * F.col("total"))
+    # weights has at most one row per requested symbol
     return (rounds.join(F.broadcast(weights), (slot >= F.col("lo")) & (slot < F.col("hi")))
             .select("round", "symbol", "token_id"))
 
@@ -167,6 +168,7 @@ def generate_buys(spark: SparkSession, app_users: DataFrame, pages: DataFrame, r
     vol_key = F.concat_ws(":", F.col("round").cast("string"), F.col("uuid"), F.col("j").cast("string"))
     seq = ((F.col("round") - 1) * num_users + (F.col("rank") - 1)) * max_transactions + F.col("j")
     tokens = draw_tokens(spark, pages, symbols, rounds, seed)
+    # tokens has one row per round
     return (each.join(F.broadcast(tokens), "round")
             .select(seq.cast("long").alias("seq"), F.col("round").cast("int"),
                     F.col("uuid").alias("user_id"), "token_id",

@@ -115,15 +115,18 @@ def buy_volume_quantiles_approx(buy_requests: DataFrame, accuracy: int = 10000)
             .select("token_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99")))
 
 
-def distinct_buyers_approx(buy_requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per token and day.
-
-    Each group keeps a fixed-size sketch (relative standard deviation
-    ``rsd``), so no (token, day, user) distinct set is ever shuffled.
+def distinct_buyers_approx(buy_requests: DataFrame) -> DataFrame:
+    """Distinct buyers per token and day, counted exactly.
+
+    A sketch (HyperLogLog++) misses its error bound on small groups, where a
+    single register collision already costs 20% of five buyers, so the count
+    is exact: (token, day, user) triples are de-duplicated with map-side
+    combining, then counted per (token, day) with partial counts, so a busy
+    token-day never gathers its users in one task.
     """
-    b = buy_requests.where("ts is not null").withColumn("day", F.to_date("ts"))
-    return b.groupBy("token_id", "day").agg(
-        F.approx_count_distinct("user_id", rsd).alias("buyers_estimate"))
+    b = (buy_requests.where("ts is not null")
+         .select("token_id", F.to_date("ts").alias("day"), "user_id").distinct())
+    return b.groupBy("token_id", "day").agg(F.count("user_id").alias("buyers_estimate"))
 
 
 def heavy_buyers_approx(buy_requests: DataFrame, share: float = 0.01) -> DataFrame:
@@ -292,6 +295,12 @@ def run_users_without_portfolio(spark: SparkSession, root: str) -> DataFrame:
 def run_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return run_summary(*read_tables(spark, root, "app_users", "portfolios", "buy_requests"))
 
+# Reference SQL (DuckDB) for distinct_buyers_approx, which is computed exactly.
+DISTINCT_BUYERS_APPROX_SQL = """
+SELECT token_id, CAST(ts AS DATE) AS day, count(DISTINCT user_id) AS buyers_estimate
+FROM buy_requests WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
 HEAVY_BUYERS_APPROX_SQL = """
 WITH u AS (SELECT user_id, count(DISTINCT seq) AS buys_estimate FROM buy_requests GROUP BY user_id)
 SELECT user_id, buys_estimate FROM u

@@ -73,6 +73,7 @@ EVEN_MORE = [
     (mk.run_portfolio_valuation, mk.PORTFOLIO_VALUATION_SQL),
     (gn.run_default_portfolios, gn.DEFAULT_PORTFOLIOS_SQL),
     (by.run_heavy_buyers_approx, by.HEAVY_BUYERS_APPROX_SQL),
+    (by.run_distinct_buyers_approx, by.DISTINCT_BUYERS_APPROX_SQL),
     (ms.run_trade_stream_bars, ms.TRADE_STREAM_BARS_SQL),
 ]
 

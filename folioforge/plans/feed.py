@@ -263,6 +263,29 @@ def merge_token_history(history: DataFrame, pages: DataFrame) -> DataFrame:
     return all_rows.withColumn("valid_to", F.lead("valid_from").over(nxt))
 
 
+def merge_history_runs(spark: SparkSession, pages: DataFrame, table: str) -> str:
+    """Merge feed runs into the stored token history at ``table``.
+
+    Runs already recorded in ``<table>/runs`` are skipped; the rest close
+    the current version of each changed token and add the new one
+    (:func:`merge_token_history`).  Each merge writes a new version folder
+    and never overwrites a folder it reads from; the newest version is the
+    table.  Returns the folder of the new version.
+    """
+    versions = _versions(spark, f"{table}/history")
+    merged_runs = f"{table}/runs"
+    if versions:
+        pages = pages.join(spark.read.parquet(merged_runs), "run_id", "left_anti")
+        stored = spark.read.parquet(f"{table}/history/v={versions[-1]}")
+        history = merge_token_history(stored, pages)
+    else:
+        history = token_history(pages)
+    target = f"{table}/history/v={(versions[-1] + 1) if versions else 0}"
+    history.write.mode("errorifexists").parquet(target)
+    pages.select("run_id").distinct().write.mode("append").parquet(merged_runs)
+    return target
+
+
 def export_lines(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines to write per run, items that cannot be written unquoted).
 
@@ -369,7 +392,15 @@ def run_token_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_token_history(spark: SparkSession, root: str) -> DataFrame:
-    return token_history(_pages(spark, root))
+    """Build a stored history from the earliest run, then merge every run
+    into it (the earliest is skipped as already merged)."""
+    pages = _pages(spark, root)
+    table = fresh_folder(spark, "token-history")
+    first = pages.select(F.min(F.struct("run_date", "run_id")).alias("k")).scalar()
+    merge_history_runs(spark, pages.where(F.struct("run_date", "run_id") == first), table)
+    target = merge_history_runs(spark, pages, table)
+    return spark.read.parquet(target).select(
+        "token_id", "version", "symbol", "slug", "valid_from", "valid_to")
 
 
 def run_asset_export(spark: SparkSession, root: str) -> DataFrame:

@@ -183,6 +183,24 @@ def incremental_tokens(stored: DataFrame, lines: DataFrame) -> DataFrame:
     return stored.select("uuid", "symbol", "name").unionByName(new)
 
 
+def load_incremental_tokens(spark: SparkSession, stored: str, lines: DataFrame, out: str) -> DataFrame:
+    """Write the stored token table at ``stored`` plus the new ids of
+    ``lines`` to ``out`` (a new folder, so the stored copy is never read and
+    overwritten at once), and a ``<out>_report`` row: tokens before, after
+    and added.  Loading the result with the same lines again adds nothing.
+    Returns the report.
+    """
+    before = spark.read.parquet(stored)
+    incremental_tokens(before, lines).write.parquet(out)
+    n_before = before.count()
+    n_after = spark.read.parquet(out).count()
+    report = spark.range(1).select(F.lit(n_before).alias("tokens_before"),
+                                   F.lit(n_after).alias("tokens_after"),
+                                   F.lit(n_after - n_before).alias("tokens_added"))
+    report.write.parquet(f"{out}_report")
+    return spark.read.parquet(f"{out}_report")
+
+
 def merge_users_and_portfolios(app_users: DataFrame, portfolios: DataFrame,
                                lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(users, portfolios, rejected portfolio lines) after merging export files;
@@ -268,7 +286,7 @@ def run_token_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     pages, lines = read_tables(spark, root, "asset_pages", "feed_lines")
     out = fresh_folder(spark, "token-load")
     stored_tokens(pages).write.parquet(f"{out}/token")
-    incremental_tokens(spark.read.parquet(f"{out}/token"), lines).write.parquet(f"{out}/token-next")
+    load_incremental_tokens(spark, f"{out}/token", lines, f"{out}/token-next")
     return spark.read.parquet(f"{out}/token-next")
 
 

@@ -150,3 +150,26 @@ def test_sink_fails_on_values_needing_quotes(spark, tmp_path):
     with pytest.raises(ValueError):
         delimited.write_delimited(users, str(tmp_path), "users", "2026-01-01")
     assert not list(tmp_path.iterdir())
+
+
+def test_stored_history_run_by_run_equals_all_at_once(spark, tmp_path):
+    pages = _pages(spark)
+    table = str(tmp_path / "history")
+    for run in (1, 2, 2):                       # the repeated run changes nothing
+        target = feed.merge_history_runs(spark, pages.where(f"run_id = {run}"), table)
+    merged = spark.read.parquet(target).select(*feed.token_history(pages).columns)
+    assert sorted(merged.collect()) == sorted(feed.token_history(pages).collect())
+
+
+def test_incremental_token_load_reports_counts_and_reruns_cleanly(spark, tmp_path):
+    stored = spark.createDataFrame([("t1", "AAA", "a-slug")], "uuid string, symbol string, name string")
+    stored.write.parquet(str(tmp_path / "token"))
+    lines = spark.createDataFrame(
+        [("assets_x.csv", 1, "t1|ZZZ|changed"), ("assets_x.csv", 2, "t2|BBB|b")],
+        "file_name string, line_no long, line string")
+    first = loading.load_incremental_tokens(spark, str(tmp_path / "token"), lines, str(tmp_path / "t1"))
+    assert first.collect()[0].asDict() == {"tokens_before": 1, "tokens_after": 2, "tokens_added": 1}
+    again = loading.load_incremental_tokens(spark, str(tmp_path / "t1"), lines, str(tmp_path / "t2"))
+    assert again.collect()[0].tokens_added == 0
+    assert sorted(spark.read.parquet(str(tmp_path / "t2")).collect()) == \
+        sorted(spark.read.parquet(str(tmp_path / "t1")).collect())

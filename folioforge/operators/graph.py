@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from folioforge.session import checkpoint_root, cut_lineage
 
 
-def connected_components(nodes: DataFrame, members: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, members: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Connected components of nodes linked through shared members.
 
     ``nodes`` has a ``node`` column; ``members`` has ``(member, node)`` rows
@@ -24,13 +24,20 @@ def connected_components(nodes: DataFrame, members: DataFrame, max_rounds: int =
     label of its nodes and each node the least label of its members, with a
     pointer-jumping step (label of the label) to shorten long chains.
     Returns ``node, component`` where component is the least node id in it.
+
+    Labels only ever decrease, so the loop ends; ``max_rounds`` (none by
+    default) turns a longer run into an error instead of a partial answer.
     """
     checkpoint_root(nodes.sparkSession)
     links = members.select("member", "node").where("member is not null and node is not null").distinct()
     links = cut_lineage(links)
     labels = cut_lineage(nodes.select("node").where("node is not null").distinct()
                          .withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
         member_label = links.join(labels, "node").groupBy("member").agg(F.min("label").alias("ml"))
         pulled = links.join(member_label, "member").groupBy("node").agg(F.min("ml").alias("pl"))
         step = (labels.join(pulled, "node", "left")
@@ -48,7 +55,7 @@ def connected_components(nodes: DataFrame, members: DataFrame, max_rounds: int =
     return labels.select("node", F.col("label").alias("component"))
 
 
-def shortest_reach(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def shortest_reach(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """All pairs ``(src, dst, dist)`` with dst reachable from src, dist >= 1 the
     fewest edges, by breadth-first expansion one level per round.
 
@@ -57,12 +64,18 @@ def shortest_reach(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     already known.  Each level is checkpointed once and the levels are only
     unioned, never rewritten.  Cost grows with the size of the closure, so
     this is meant for graphs whose closure is of manageable size (here:
-    departments).
+    departments).  The loop ends after the longest shortest path;
+    ``max_rounds`` (none by default) turns a longer run into an error instead
+    of a partial answer.
     """
     checkpoint_root(edges.sparkSession)
     e = cut_lineage(edges.select("src", "dst").where("src is not null and dst is not null").distinct())
     levels = [cut_lineage(e.withColumn("dist", F.lit(1)))]
-    for level in range(2, max_rounds + 2):
+    level = 1
+    while True:
+        level += 1
+        if max_rounds is not None and level > max_rounds + 1:
+            raise RuntimeError(f"reach did not settle within {max_rounds} rounds")
         known = _union_all(levels).select("src", "dst")
         step = (levels[-1].select("src", F.col("dst").alias("mid"))
                 .join(e.select(F.col("src").alias("mid"), "dst"), "mid")

@@ -171,3 +171,24 @@ def test_smallest_draws_without_groups_and_small_population(spark):
     df = spark.createDataFrame(rows, "g int, uuid string, u double").drop("g")
     got = gen.smallest_draws(df, 50, 7).collect()
     assert sorted(r.rank for r in got) == list(range(1, 8))
+
+
+def test_reach_follows_a_long_chain_to_its_end(spark):
+    from folioforge.operators.graph import shortest_reach
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
+    got = {(r.src, r.dst): r.dist for r in shortest_reach(edges).collect()}
+    assert got == {(a, b): b - a for a in range(41) for b in range(a + 1, 41)}
+
+
+def test_round_limit_raises_instead_of_truncating(spark):
+    from folioforge.operators.graph import connected_components, shortest_reach
+    edges = spark.createDataFrame([(i, i + 1) for i in range(10)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        shortest_reach(edges, max_rounds=3)
+    nodes = spark.createDataFrame([(i,) for i in range(200)], "node long")
+    members = spark.createDataFrame([(i, i) for i in range(199)] + [(i, i + 1) for i in range(199)],
+                                    "member long, node long")
+    with pytest.raises(RuntimeError):
+        connected_components(nodes, members, max_rounds=1)
+    comp = {r.component for r in connected_components(nodes, members).collect()}
+    assert comp == {0}

@@ -40,7 +40,7 @@ FROM b GROUP BY user_id
 
 
 def token_buy_totals(buy_requests: DataFrame) -> DataFrame:
-    b = distinct_buys(buy_requests)
+    b = distinct_buys(buy_requests, "token_id", "user_id", "volume")
     return b.groupBy("token_id").agg(
         F.count(F.lit(1)).alias("buys"), F.countDistinct("user_id").alias("buyers"),
         _total().alias("total_volume"),
@@ -62,7 +62,8 @@ def daily_buy_activity(buy_requests: DataFrame) -> DataFrame:
     Two-level aggregation: (day, user) first, then day; the second level sees
     one row per active user and day.
     """
-    b = distinct_buys(buy_requests).where("ts is not null").withColumn("day", F.to_date("ts"))
+    b = distinct_buys(buy_requests, "user_id", "volume", "ts").where("ts is not null") \
+        .withColumn("day", F.to_date("ts"))
     per_user = b.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("n"),
                                                F.sum("volume").alias("v"))
     return (per_user.groupBy("day").agg(
@@ -88,7 +89,7 @@ def top_buyers_per_token(buy_requests: DataFrame, k: int = 10) -> DataFrame:
     followed by a final one, so a token with millions of buyers sends only k
     rows per partition through the shuffle.
     """
-    b = distinct_buys(buy_requests).where("volume is not null")
+    b = distinct_buys(buy_requests, "token_id", "user_id", "volume").where("volume is not null")
     per_user = b.groupBy("token_id", "user_id").agg(
         F.sum("volume").cast(TOTAL).alias("total_volume"), F.count(F.lit(1)).alias("buys"))
     w = Window.partitionBy("token_id").orderBy(F.desc("total_volume"), F.asc("user_id"))
@@ -109,7 +110,7 @@ SELECT token_id, CAST(rank AS INTEGER) AS rank, user_id, total_volume, buys FROM
 def buy_volume_quantiles_approx(buy_requests: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 99th percentile of volume per token (rank error
     at most n / accuracy; every answer is a volume of the group)."""
-    b = distinct_buys(buy_requests).where("volume is not null")
+    b = distinct_buys(buy_requests, "token_id", "volume").where("volume is not null")
     q = F.percentile_approx("volume", [0.5, 0.99], accuracy)
     return (b.groupBy("token_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("token_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99")))
@@ -151,7 +152,7 @@ def late_buys(buy_requests: DataFrame, rows_per_block: int = 1_000_000) -> DataF
     prefix-maximised over the (few) blocks, and the running maximum inside a
     block is a window partitioned by block.
     """
-    b = distinct_buys(buy_requests).where("ts is not null and seq is not null") \
+    b = distinct_buys(buy_requests, "user_id", "ts").where("ts is not null and seq is not null") \
         .select("seq", "user_id", "ts").persist()
     n = b.count()
     if n == 0:

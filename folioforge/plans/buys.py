@@ -36,14 +36,18 @@ BALANCE_LIMIT = 100_000_000
 BUY_COLUMNS = ["seq", "user_id", "token_id", "volume", "ts"]
 
 
-def distinct_buys(buy_requests: DataFrame) -> DataFrame:
-    """One row per seq.
+def distinct_buys(buy_requests: DataFrame, *columns: str) -> DataFrame:
+    """One row per seq, with ``seq`` and ``columns`` (all request columns by
+    default).
 
     Rows sharing a seq are exact replays of the same request, so a plain
     ``distinct`` is enough; it plans as a hash aggregate that already drops
-    replays on the map side, unlike a keyed ``dropDuplicates``.
+    replays on the map side, unlike a keyed ``dropDuplicates``.  Naming only
+    the columns a report needs keeps the scan and the shuffle to them: the
+    distinct of a subset holding seq still has one row per seq.
     """
-    return buy_requests.select(*BUY_COLUMNS).distinct()
+    cols = ["seq", *[c for c in columns if c != "seq"]] if columns else BUY_COLUMNS
+    return buy_requests.select(*cols).distinct()
 
 
 def portfolio_choice(portfolios: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from folioforge.functions.columns import row_uuid, to_second
-from folioforge.session import fresh_folder
+from folioforge.session import checkpoint_root, cut_lineage, fresh_folder
 from folioforge.sources.asset_pages import listed_token_ids
 from folioforge.sources.tables import read_tables
 
@@ -143,13 +143,15 @@ def post_buys(spark: SparkSession, buy_requests: DataFrame, portfolios: DataFram
 
     Writes, each partitioned by ``batch``: ``lots`` (the posting journal),
     ``position`` and ``position_transaction`` (the declared tables),
-    ``rejects`` (quarantined buys with their reason) and a ``portfolio``
-    snapshot with updated balances.  Buys whose seq an earlier batch already
-    posted are skipped, and a batch's partitions are overwritten as a whole,
-    so rerunning a batch after a stop posts nothing twice.  Returns the paths.
+    ``rejects`` (quarantined buys with their reason), a ``portfolio``
+    snapshot with updated balances, and ``last`` (per user, the last posted
+    buy so far, which the next batch starts from).  Buys whose seq an
+    earlier batch already posted are skipped, and a batch's partitions are
+    overwritten as a whole, so rerunning a batch after a stop posts nothing
+    twice.  Returns the paths.
     """
     paths = {name: f"{out}/{name}" for name in
-             ("lots", "position", "position_transaction", "rejects", "portfolio")}
+             ("lots", "position", "position_transaction", "rejects", "portfolio", "last")}
     earlier = _read_or_none(spark, paths["lots"])
     earlier_rej = _read_or_none(spark, paths["rejects"])
     buys = distinct_buys(buy_requests)
@@ -175,11 +177,33 @@ def post_buys(spark: SparkSession, buy_requests: DataFrame, portfolios: DataFram
     write(this.select(F.col("position_id").alias("uuid"), "portfolio_id", "token_id", "volume", "batch"),
           "position")
     write(ledger_entries(this).drop("seq").withColumn("batch", F.lit(batch)), "position_transaction")
-    write(update_balances(portfolios, last_buys(posted.where(F.col("batch") <= batch)))
-          .withColumn("batch", F.lit(batch)), "portfolio")
+    last = _carry_last_buys(spark, paths["last"], this, batch)
+    write(last.withColumn("batch", F.lit(batch)), "last")
+    state = spark.read.parquet(paths["last"]).where(F.col("batch") == batch).drop("batch")
+    write(update_balances(portfolios, state).withColumn("batch", F.lit(batch)), "portfolio")
     return paths
 
 
+def _carry_last_buys(spark: SparkSession, path: str, lots: DataFrame, batch: int) -> DataFrame:
+    """Per user: the last accepted buy over this batch's lots and every
+    earlier batch, from the newest earlier per-user state plus this batch.
+
+    The work is one row per user plus the batch, whatever the history.  The
+    result is written to the checkpoint folder before the state table is
+    written, so the state is never overwritten while it is read.
+    """
+    mine = lots.select("user_id", "seq", "volume")
+    stored = _read_or_none(spark, path)
+    if stored is not None:
+        before = stored.where(F.col("batch") < batch)
+        newest = before.agg(F.max("batch")).first()[0]
+        if newest is not None:
+            prior = before.where(F.col("batch") == newest).select("user_id", "seq", "volume")
+            mine = mine.unionByName(prior)
+    checkpoint_root(spark)
+    return cut_lineage(last_buys(mine))
+
+
 # -- jobs over a data folder ------------------------------------------------
 
 def _inputs(spark, root):

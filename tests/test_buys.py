@@ -120,3 +120,17 @@ def test_late_buys_with_clustered_seqs_and_small_blocks(spark):
             want[s] = (best, int((best - ts).total_seconds()))
         best = ts if best is None else max(best, ts)
     assert got == want
+
+
+def test_post_buys_balances_follow_the_highest_seq_across_batches(spark, tmp_path):
+    buys, ports, pages = _tables(spark)
+    out = str(tmp_path / "posting")
+    # a later batch holding smaller seqs must not move balances backwards
+    bu.post_buys(spark, buys.where("seq > 3"), ports, pages, out, batch=0)
+    bu.post_buys(spark, buys.where("seq <= 3"), ports, pages, out, batch=1)
+    bu.post_buys(spark, buys.where("seq <= 3"), ports, pages, out, batch=1)   # rerun
+    single = str(tmp_path / "single")
+    bu.post_buys(spark, buys, ports, pages, single)
+    snap = spark.read.parquet(f"{out}/portfolio").where("batch = 1").drop("batch")
+    want = spark.read.parquet(f"{single}/portfolio").drop("batch")
+    assert sorted(snap.collect()) == sorted(want.collect())

@@ -99,10 +99,18 @@ def _key_rules(df: DataFrame, keys, parent=None, parent_col=None, child_col=None
 
 def seed_tables(lines: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Accepted and rejected rows of the user, portfolio and token loads."""
-    users, users_rej = _key_rules(users_in(lines), ["uuid"])
-    ports, ports_rej = _key_rules(portfolios_in(lines), ["uuid", "user_id"],
+    return _seed_tables(_conformed_kinds(lines))
+
+
+def _conformed_kinds(lines: DataFrame) -> dict[str, DataFrame]:
+    return {"user": users_in(lines), "portfolio": portfolios_in(lines), "token": assets_in(lines)}
+
+
+def _seed_tables(kinds: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFrame]]:
+    users, users_rej = _key_rules(kinds["user"], ["uuid"])
+    ports, ports_rej = _key_rules(kinds["portfolio"], ["uuid", "user_id"],
                                   parent=users, parent_col="uuid", child_col="user_id")
-    tokens, tokens_rej = _key_rules(assets_in(lines), ["uuid"])
+    tokens, tokens_rej = _key_rules(kinds["token"], ["uuid"])
     return {"user": (users, users_rej), "portfolio": (ports, ports_rej), "token": (tokens, tokens_rej)}
 
 
@@ -115,15 +123,19 @@ TABLE_COLUMNS = {
 
 def load_warnings(lines: DataFrame) -> DataFrame:
     """Every truncated, malformed or skipped row of the seed load."""
+    kinds = _conformed_kinds(lines)
+    return _load_warnings(kinds, _seed_tables(kinds))
+
+
+def _load_warnings(kinds: dict[str, DataFrame],
+                   tables: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     field_issues = None
-    for prefix, layout in (("users_", dl.USER_FIELDS), ("portfolio_", dl.PORTFOLIO_FIELDS),
-                           ("assets_", dl.ASSET_FIELDS)):
-        c = conformed(lines, prefix, layout).select(
-            "file_name", "line_no", F.explode("issues").alias("i"))
+    for kind in ("user", "portfolio", "token"):
+        c = kinds[kind].select("file_name", "line_no", F.explode("issues").alias("i"))
         c = c.select("file_name", "line_no", "i.column_name", "i.code")
         field_issues = c if field_issues is None else field_issues.unionByName(c)
     out = field_issues
-    for table, (_, rejected) in seed_tables(lines).items():
+    for table, (_, rejected) in tables.items():
         rows = rejected.select("file_name", "line_no", "column_name", F.col("reason").alias("code"))
         if table == "portfolio":
             both = rejected.where("reason = 'null_key' and uuid is null and user_id is null")
@@ -140,12 +152,16 @@ def seed_load(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     the same files gives the same tables), the quarantined lines with their
     reason under ``rejected/<table>`` and the warnings.  Returns the counts.
     """
-    parts = seed_tables(lines)
+    # each kind of line is split and conformed once for all seven writes
+    kinds = {k: df.persist() for k, df in _conformed_kinds(lines).items()}
+    parts = _seed_tables(kinds)
     for table, (accepted, rejected) in parts.items():
         accepted.select(*TABLE_COLUMNS[table]).write.mode("overwrite").parquet(f"{out}/{table}")
         rejected.select("file_name", "line_no", *TABLE_COLUMNS[table], "reason", "column_name") \
             .write.mode("overwrite").parquet(f"{out}/rejected/{table}")
-    load_warnings(lines).write.mode("overwrite").parquet(f"{out}/warnings")
+    _load_warnings(kinds, parts).write.mode("overwrite").parquet(f"{out}/warnings")
+    for df in kinds.values():
+        df.unpersist()
     counts = None
     for table in parts:
         loaded = spark.read.parquet(f"{out}/{table}").select(F.count(F.lit(1))).scalar()

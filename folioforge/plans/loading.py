@@ -217,17 +217,25 @@ def load_incremental_tokens(spark: SparkSession, stored: str, lines: DataFrame,
     return spark.read.parquet(f"{out}_report")
 
 
+def _one_per_uuid(table: DataFrame) -> DataFrame:
+    """One row per uuid: the smallest by the other columns in order."""
+    rest = [c for c in table.columns if c != "uuid"]
+    return first_per_key(table, ["uuid"], rest)
+
+
 def merge_users_and_portfolios(app_users: DataFrame, portfolios: DataFrame,
                                lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(users, portfolios, rejected portfolio lines) after merging export files;
     stored keys win, new keys are added."""
-    stored_u = app_users.dropDuplicates(["uuid"]).select(*TABLE_COLUMNS["user"])
+    # stored ids repeat with small differences; the smallest copy wins, so
+    # the choice never depends on row order
+    stored_u = _one_per_uuid(app_users.select(*TABLE_COLUMNS["user"]))
     inc_u = first_per_key(users_in(lines).where("uuid is not null"), ["uuid"], FILE_ORDER)
     users = stored_u.unionByName(
         inc_u.join(stored_u.select("uuid"), "uuid", "left_anti").select(*TABLE_COLUMNS["user"]))
     inc_p, rejected = _key_rules(portfolios_in(lines), ["uuid", "user_id"],
                                  parent=users, parent_col="uuid", child_col="user_id")
-    stored_p = portfolios.dropDuplicates(["uuid"]).select(*TABLE_COLUMNS["portfolio"])
+    stored_p = _one_per_uuid(portfolios.select(*TABLE_COLUMNS["portfolio"]))
     ports = stored_p.unionByName(
         inc_p.join(stored_p.select("uuid"), "uuid", "left_anti").select(*TABLE_COLUMNS["portfolio"]))
     return users, ports, rejected

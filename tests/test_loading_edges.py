@@ -173,3 +173,19 @@ def test_incremental_token_load_reports_counts_and_reruns_cleanly(spark, tmp_pat
     assert again.collect()[0].tokens_added == 0
     assert sorted(spark.read.parquet(str(tmp_path / "t2")).collect()) == \
         sorted(spark.read.parquet(str(tmp_path / "t1")).collect())
+
+
+def test_stored_users_repeated_with_changes_keep_one_copy_in_any_order(spark):
+    # made-up stored users: u1 is stored twice, once with an upper-cased last name
+    rows = [("u1", "Ana", "Lee", "a@x.test"), ("u1", "Ana", "LEE", "a@x.test"), ("u2", "Bo", "Ray", None)]
+    ports = spark.createDataFrame([], "uuid string, user_id string, name string, balance decimal(10,2)")
+    lines = spark.createDataFrame([], "file_name string, line_no long, line string")
+    picks = set()
+    for order in (rows, rows[::-1]):
+        users = spark.createDataFrame(order, "uuid string, first_name string, last_name string, "
+                                             "email_address string").repartition(3)
+        merged, _, _ = loading.merge_users_and_portfolios(users, ports, lines)
+        got = sorted(tuple(r) for r in merged.collect())
+        assert [r[0] for r in got] == ["u1", "u2"]
+        picks.add(tuple(got))
+    assert len(picks) == 1

@@ -247,7 +247,9 @@ def market_data(trades: DataFrame, bars: DataFrame, pages: DataFrame):
     out = {}
     for name, df in (("transaction", trades), ("intraday_price", bars)):
         known, unknown = split_foreign_key(df, "token_id", listed, "token_id")
-        out[name] = (known.dropDuplicates(["uuid"]), unknown, df)
+        # repeated trade and bar ids are exact copies, so a plain distinct
+        # (hash-aggregated, combined on the map side) keeps one per id
+        out[name] = (known.distinct(), unknown, df)
     return out
 
 

@@ -189,3 +189,36 @@ def test_stored_users_repeated_with_changes_keep_one_copy_in_any_order(spark):
         assert [r[0] for r in got] == ["u1", "u2"]
         picks.add(tuple(got))
     assert len(picks) == 1
+
+
+def test_export_line_numbers_over_a_long_run_match_brute_force(spark):
+    # made-up feed: run 7 has 60 pages (spanning several range partitions),
+    # with items lacking a symbol, items holding a '|' and a failed page 45
+    d = dt.date(2026, 3, 1)
+    rows = []
+    for page in range(1, 61):
+        items = [(f"id{page}-{k}", None if (page + k) % 7 == 0 else f"S{k}",
+                  "bad|slug" if (page * k) % 11 == 0 else f"slug{k}") for k in range(1, 5)]
+        rows.append((7, d, page, "ERR" if page == 45 else "OK", None if page == 45 else items))
+    rows.append((8, d, 1, "OK", [("solo", "X", None)]))
+    pages = spark.createDataFrame(rows, PAGE_SCHEMA)
+    lines, bad = feed.export_lines(pages)
+    got = {(r.run_id, r.line_no): (r.id, r.symbol, r.slug) for r in lines.collect()}
+    want, bad_want = {}, set()
+    for run in (7, 8):
+        n = 0
+        for run_id, _, page, status, items in sorted(rows, key=lambda r: (r[0], r[2])):
+            if run_id != run:
+                continue
+            if status != "OK" or not items:
+                break
+            for pos, (i, sym, slug) in enumerate(items, start=1):
+                if sym is None or sym == "":
+                    continue
+                if any(v is not None and ("|" in v or "\r" in v or "\n" in v) for v in (i, sym, slug)):
+                    bad_want.add((run, page, pos))
+                    continue
+                n += 1
+                want[(run, n)] = (i, sym, slug)
+    assert got == want
+    assert {(r.run_id, r.page, r.position) for r in bad.collect()} == bad_want

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folioforge.session import checkpoint_root, cut_lineage
 
 # Largest number of rows sent whole to every task.  The helpers below are
 # used for narrow derived tables (a few short columns), so this stays in the
@@ -13,13 +14,14 @@ BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` cached, marked for broadcast when it holds at most ``max_rows``
-    rows and left to a shuffle join otherwise.
+    """``df`` written to the checkpoint folder, marked for broadcast when it
+    holds at most ``max_rows`` rows and left to a shuffle join otherwise.
 
-    The row count is measured on the cached table in the same job that fills
-    the cache, so the decision holds whatever the optimizer estimates, and
-    the join reads the cached copy instead of recomputing it.  A lost cache
-    block is recomputed from its (deterministic) lineage.
+    The row count is measured on the stored copy, so the decision holds
+    whatever the optimizer estimates, and the join reads that copy instead of
+    recomputing it.  A checkpoint rather than a cache: jobs that call this
+    once per micro-batch leave nothing behind in the session's cache.
     """
-    stored = df.persist()
+    checkpoint_root(df.sparkSession)
+    stored = cut_lineage(df)
     return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioforge.operators.joins import broadcast_if_small
+from folioforge.session import checkpoint_root, cut_lineage
 
 
 def exclusive_running_sum(df: DataFrame, value: str, order: Sequence[str],
@@ -28,13 +29,14 @@ def exclusive_running_sum(df: DataFrame, value: str, order: Sequence[str],
 
     ``groups`` plus ``order`` must identify a row, so the order is total.
     Null values count as 0; null group values form their own group.  The
-    range-partitioned rows are cached with their partition number, so both
-    passes over them (local sums and partition totals) read the same copy;
-    a lost block is rebuilt by the same range partitioner.
+    range-partitioned rows are written to the checkpoint folder with their
+    partition number, so both passes over them (local sums and partition
+    totals) read the same stored copy and nothing stays in the cache.
     """
     keys = [*groups, *order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id()).persist()
+    checkpoint_root(df.sparkSession)
+    placed = cut_lineage(df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id()))
     v = F.coalesce(F.col(value), F.lit(0))
     inside = Window.partitionBy(*groups, "__pid").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, -1)

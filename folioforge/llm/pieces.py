@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ SPACE = "▁"
 CHUNK_CHARS = 480
 # Texts beyond this length are spread over tasks in parts of this size.
 PART_CHARS = 1 << 16
+# Some pieces are practically barred by a score of minus a thousand million, which
+# would leave single precision no digits for the others.
+LOWEST_SCORE = -32768.0
 # The library's penalty for a character without a piece, below the worst score.
 UNKNOWN_PENALTY = 10.0
 # Characters of its neighbours that a part takes along; no piece is longer.
@@ -43,6 +47,8 @@ class Pieces:
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.decoder = SentencePieceProcessor(model_proto=model)
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
+        for p in spec.pieces:
+            p.score = max(p.score, LOWEST_SCORE)
         self.known = {p.piece for p in spec.pieces if p.type == kinds.NORMAL}
         self.scores = [p.score for p in spec.pieces]
         self.unknown = min(p.score for p in spec.pieces if p.type == kinds.NORMAL) - UNKNOWN_PENALTY
@@ -137,6 +143,19 @@ def _broadcast(spark: SparkSession, model: str) -> Broadcast[bytes]:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _to_arrow(lists: list[list[int] | None]) -> pa.Array:
+    """The same as ``pa.array``, in a fraction of the time."""
+    sizes = np.fromiter((len(x or ()) for x in lists), np.int32, len(lists))
+    offsets = np.concatenate([np.zeros(1, np.int32), np.cumsum(sizes, dtype=np.int32)])
+    values = np.fromiter(chain.from_iterable(x or () for x in lists), np.int32, int(offsets[-1]))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=pa.array([x is None for x in lists], pa.bool_()))
+
+
+def _from_arrow(lists: pa.Array) -> list[list[int] | None]:
+    """The same as ``to_pylist``, in a fraction of the time."""
+    return [None if x is None else x.tolist() for x in lists.to_numpy(zero_copy_only=False)]
+
+
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, pieces`` of every row: the ids of the best-scoring pieces of its text.
 
@@ -150,13 +169,13 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     @F.arrow_udf("array<int>")
     def whole(texts: pa.Array) -> pa.Array:
         pieces = _pieces(shared.value)
-        return pa.array([None if t is None else pieces.encode(t, 0, len(t)) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        return _to_arrow([None if t is None else pieces.encode(t, 0, len(t)) for t in texts.to_pylist()])
 
-    text = F.when(F.col(text_col) == "", "").otherwise(F.concat(F.lit(SPACE), F.translate(text_col, " ", SPACE)))
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     giant = F.coalesce(F.length("text") > PART_CHARS, F.lit(False))
-    short = rows.where(~giant).select("doc_id", whole("text").alias("pieces"))
-    return short.unionByName(_encode_giants(rows.where(giant), shared))
+    spaced = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE))))
+    short = rows.where(~giant).select("doc_id", whole(spaced).alias("pieces"))
+    return short.unionByName(_encode_giants(rows.where(giant).withColumn("text", spaced), shared))
 
 
 def _encode_giants(rows: DataFrame, shared: Broadcast[bytes]) -> DataFrame:
@@ -185,8 +204,8 @@ def _encode_giants(rows: DataFrame, shared: Broadcast[bytes]) -> DataFrame:
     @F.arrow_udf("array<int>")
     def trace(part: pa.Array, after: pa.Array, enter: pa.Array, leave: pa.Array) -> pa.Array:
         pieces = _pieces(shared.value)
-        return pa.array([pieces.encode(t + a, i, len(t) + j) for t, a, i, j in
-                         zip(*(x.to_pylist() for x in (part, after, enter, leave)))], pa.list_(pa.int32()))
+        return _to_arrow([pieces.encode(t + a, i, len(t) + j) for t, a, i, j in
+                          zip(*(x.to_pylist() for x in (part, after, enter, leave)))])
 
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PART_CHARS}}}"), F.lit(0))
     near = F.lit(CONTEXT_CHARS)
@@ -217,7 +236,7 @@ def decode(encoded: DataFrame, model: str, pieces_col: str = "pieces") -> DataFr
     @F.arrow_udf("string")
     def spell(ids: pa.Array) -> pa.Array:
         decoder = _pieces(shared.value).decoder
-        return pa.array([None if i is None else decoder.decode(i) for i in ids.to_pylist()], pa.string())
+        return pa.array([None if i is None else decoder.decode(i) for i in _from_arrow(ids)], pa.string())
 
     return encoded.withColumn("text", spell(pieces_col))
 

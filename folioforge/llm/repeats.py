@@ -64,21 +64,39 @@ def minimisers(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs[at], at, words
 
 
+def _keys(docs: DataFrame, text_col: str) -> DataFrame:
+    """``key`` of every kept suffix."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [minimisers(text)[0] for text in batch.column(0).to_pylist()]
+            if keys:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64))], names=["key"])
+
+    return docs.select(F.col(text_col).cast("binary")).mapInArrow(find, "key long")
+
+
 def _suffixes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``key, doc_id, at, before, after``: kept suffixes with the words around the minimiser."""
+    def sides(around: list[np.ndarray]) -> pa.Array:
+        data = np.concatenate(around)
+        return pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * SIDE), len(data), [None, pa.py_buffer(data)]).cast(pa.binary())
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1).to_pylist()):
-                keys, at, words = minimisers(text)
-                if not len(at):
-                    continue
+            keys, places, before, after = [], [], [], []
+            for text in batch.column(1).to_pylist():
+                key, at, words = minimisers(text)
                 # Zeros stand for the words beyond the ends of the text.
                 small = np.pad(np.maximum(words & np.uint64(0xFFFF), 1).astype("<u2"), SIDE)
                 around = np.lib.stride_tricks.sliding_window_view(small, SIDE)
-                sides = [pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * SIDE), len(at), [
-                    None, pa.py_buffer(np.ascontiguousarray(around[i]))]).cast(pa.binary()) for i in (at, at + SIDE + RUN)]
+                keys.append(key.view(np.int64))
+                places.append(at)
+                before.append(around[at])
+                after.append(around[at + SIDE + RUN])
+            if keys:
+                doc = batch.column(0).take(pa.array(np.repeat(np.arange(len(keys)), list(map(len, keys)))))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.repeat(doc, len(at)), pa.array(at), *sides],
+                    [pa.array(np.concatenate(keys)), doc, pa.array(np.concatenate(places)), sides(before), sides(after)],
                     names=["key", "doc_id", "at", "before", "after"])
 
     return (docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
@@ -141,8 +159,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     as copies of each other, and their passages are listed once; rows without an id
     share a null one.  Other columns are ignored.
     """
-    all_keys = _suffixes(docs, id_col, text_col).select("key")
-    keys = stored(all_keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-keys")
+    keys = stored(_keys(docs, text_col).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-keys")
     repeated = stored(_suffixes(docs, id_col, text_col).join(keys, "key", "left_semi"), "suffixes")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["key", "after", "before", "doc_id", "at"]

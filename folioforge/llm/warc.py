@@ -148,8 +148,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: ``capture_id, target_uri, date, request, response, metadata``.
 
     Request and metadata records belong to the response or revisit that they are
-    concurrent to, and are null where there is none; so is the response of records
-    that name a missing one.  Columns that are not read are not shuffled.
+    concurrent to.  The fields of a record that is missing are null, as are those of a
+    response that is only named.  Fields that are not read are not shuffled.
     """
     answers = F.col("type").isin("response", "revisit")
 
@@ -162,8 +162,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     flat = records.groupBy(F.when(answers, F.col("record_id")).otherwise(F.coalesce("concurrent_to", "record_id")).alias("capture_id")).agg(
         F.first("target_uri", ignorenulls=True).alias("target_uri"), F.first("date", ignorenulls=True).alias("date"),
         *[c.alias(f"{part}_{n}") for part, names in columns.items() for n, c in zip(names, of(which[part], *names))])
-    nested = [F.when(F.col(f"{part}_record_id").isNotNull(), F.struct(*[F.col(f"{part}_{n}").alias(n) for n in names])).alias(part)
-              for part, names in columns.items()]
+    nested = [F.struct(*[F.col(f"{part}_{n}").alias(n) for n in names]).alias(part) for part, names in columns.items()]
     return flat.select("capture_id", "target_uri", "date", *nested)
 
 

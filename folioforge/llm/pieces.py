@@ -14,8 +14,8 @@ precision, so chunks are short enough for every sum to be exact.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -143,17 +143,17 @@ def _broadcast(spark: SparkSession, model: str) -> Broadcast[bytes]:
         return spark.sparkContext.broadcast(file.read())
 
 
-def _to_arrow(lists: list[list[int] | None]) -> pa.Array:
-    """The same as ``pa.array``, in a fraction of the time."""
-    sizes = np.fromiter((len(x or ()) for x in lists), np.int32, len(lists))
-    offsets = np.concatenate([np.zeros(1, np.int32), np.cumsum(sizes, dtype=np.int32)])
-    values = np.fromiter(chain.from_iterable(x or () for x in lists), np.int32, int(offsets[-1]))
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=pa.array([x is None for x in lists], pa.bool_()))
+def _to_arrow(lists: Iterable[list[int] | None]) -> pa.Array:
+    """An array of lists, of which one at a time is held as Python numbers."""
+    ids = [None if x is None else np.array(x, np.int32) for x in lists]
+    offsets = np.cumsum([0, *(0 if x is None else len(x) for x in ids)], dtype=np.int32)
+    values = np.concatenate([np.zeros(0, np.int32), *(x for x in ids if x is not None)])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=pa.array([x is None for x in ids], pa.bool_()))
 
 
-def _from_arrow(lists: pa.Array) -> list[list[int] | None]:
-    """The same as ``to_pylist``, in a fraction of the time."""
-    return [None if x is None else x.tolist() for x in lists.to_numpy(zero_copy_only=False)]
+def _from_arrow(lists: pa.Array) -> Iterable[list[int] | None]:
+    """The lists of an array, one at a time."""
+    return (None if x is None else x.tolist() for x in lists.to_numpy(zero_copy_only=False))
 
 
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,7 +169,7 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     @F.arrow_udf("array<int>")
     def whole(texts: pa.Array) -> pa.Array:
         pieces = _pieces(shared.value)
-        return _to_arrow([None if t is None else pieces.encode(t, 0, len(t)) for t in texts.to_pylist()])
+        return _to_arrow(None if t is None else pieces.encode(t, 0, len(t)) for t in texts.to_pylist())
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     giant = F.coalesce(F.length("text") > PART_CHARS, F.lit(False))
@@ -204,8 +204,8 @@ def _encode_giants(rows: DataFrame, shared: Broadcast[bytes]) -> DataFrame:
     @F.arrow_udf("array<int>")
     def trace(part: pa.Array, after: pa.Array, enter: pa.Array, leave: pa.Array) -> pa.Array:
         pieces = _pieces(shared.value)
-        return _to_arrow([pieces.encode(t + a, i, len(t) + j) for t, a, i, j in
-                          zip(*(x.to_pylist() for x in (part, after, enter, leave)))])
+        return _to_arrow(pieces.encode(t + a, i, len(t) + j) for t, a, i, j in
+                         zip(*(x.to_pylist() for x in (part, after, enter, leave))))
 
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PART_CHARS}}}"), F.lit(0))
     near = F.lit(CONTEXT_CHARS)
@@ -236,7 +236,7 @@ def decode(encoded: DataFrame, model: str, pieces_col: str = "pieces") -> DataFr
     @F.arrow_udf("string")
     def spell(ids: pa.Array) -> pa.Array:
         decoder = _pieces(shared.value).decoder
-        return pa.array([None if i is None else decoder.decode(i) for i in _from_arrow(ids)], pa.string())
+        return pa.array((None if i is None else decoder.decode(i) for i in _from_arrow(ids)), pa.string())
 
     return encoded.withColumn("text", spell(pieces_col))
 

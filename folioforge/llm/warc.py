@@ -170,7 +170,9 @@ def run_archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to archives, and list the captures read back from them."""
     path = fresh_folder(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), path)
-    return assemble_captures(read_archives(spark, path)).select(
-        F.col("metadata.fields")["page"].cast("long").alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
-        F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
-        F.col("metadata.fields")["refers-to-page"].cast("long").alias("refers_to"))
+    captures = assemble_captures(read_archives(spark, path))
+    # Plain fields first: what is left of the nested rows is then not worked out.
+    return captures.select(F.col("metadata.fields").alias("notes"), "response.payload_bytes", "response.payload_digest",
+                           F.col("response.type").alias("record_type")).select(
+        F.col("notes")["page"].cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("notes")["refers-to-page"].cast("long").alias("refers_to"))

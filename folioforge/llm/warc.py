@@ -149,7 +149,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Request and metadata records belong to the response or revisit that they are
     concurrent to.  The fields of a record that is missing are null, as are those of a
-    response that is only named.  Fields that are not read are not shuffled.
+    response that is only named.  Fields that ``records`` lacks are left out.
     """
     answers = F.col("type").isin("response", "revisit")
 
@@ -158,6 +158,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     columns = {"request": ("record_id", "fields"), "response": ("record_id", "type", "payload", "payload_bytes", "payload_digest", "fields"),
                "metadata": ("record_id", "fields")}
+    columns = {part: [n for n in names if n in records.columns] for part, names in columns.items()}
     which = {"request": F.col("type") == "request", "response": answers, "metadata": F.col("type") == "metadata"}
     flat = records.groupBy(F.when(answers, F.col("record_id")).otherwise(F.coalesce("concurrent_to", "record_id")).alias("capture_id")).agg(
         F.first("target_uri", ignorenulls=True).alias("target_uri"), F.first("date", ignorenulls=True).alias("date"),
@@ -170,9 +171,8 @@ def run_archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to archives, and list the captures read back from them."""
     path = fresh_folder(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), path)
-    captures = assemble_captures(read_archives(spark, path))
-    # Plain fields first: what is left of the nested rows is then not worked out.
-    return captures.select(F.col("metadata.fields").alias("notes"), "response.payload_bytes", "response.payload_digest",
-                           F.col("response.type").alias("record_type")).select(
-        F.col("notes")["page"].cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("notes")["refers-to-page"].cast("long").alias("refers_to"))
+    # Sizes and digests stand in the records, so the payloads need not be moved.
+    return assemble_captures(read_archives(spark, path).drop("payload")).select(
+        F.col("metadata.fields")["page"].cast("long").alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
+        F.col("metadata.fields")["refers-to-page"].cast("long").alias("refers_to"))

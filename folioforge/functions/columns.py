@@ -86,7 +86,14 @@ def exp_volume(u: Column, rate: float = 6.0) -> Column:
 
 def to_second(ts: str | Column) -> Column:
     """Cut a timestamp without zone to whole seconds, keeping its type."""
-    return F.date_trunc("second", col(ts)).cast("timestamp_ntz")
+    ts = col(ts)
+    return F.make_timestamp_ntz(*(part(ts) for part in (F.year, F.month, F.day, F.hour, F.minute, F.second)))
+
+
+def to_hour(ts: str | Column) -> Column:
+    """Cut a timestamp without zone to its hour, keeping its type."""
+    ts = col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def date_stamp(ts: str | Column) -> Column:

@@ -113,11 +113,12 @@ def update_balances(portfolios: DataFrame, last: DataFrame) -> DataFrame:
     """Portfolios with balances overwritten by their user's last buy volume.
 
     A match flag (not ``coalesce``) decides, so a null last volume also
-    overwrites.  Portfolios of users without buys keep their balance.
+    overwrites, and so does one that the balance column cannot hold, as null.
+    Portfolios of users without buys keep their balance.
     """
     p = portfolios.distinct()
     lb = last.select("user_id", F.col("volume").alias("__v"), F.lit(True).alias("__m"))
-    balance = F.when(F.col("__m"), F.round("__v", 2).cast("decimal(10,2)")).otherwise(F.col("balance"))
+    balance = F.when(F.col("__m"), F.round("__v", 2).try_cast("decimal(10,2)")).otherwise(F.col("balance"))
     cols = [c for c in p.columns if c != "balance"]
     return p.join(lb, "user_id", "left").select(*cols, balance.alias("balance"))
 

@@ -92,7 +92,7 @@ def feed_run_report(pages: DataFrame) -> DataFrame:
     without exploding them.
     """
     p = with_stop_page(pages)
-    n_items = F.coalesce(F.size("data"), F.lit(0))
+    n_items = F.when(F.col("data").isNull(), 0).otherwise(F.size("data"))
     n_sym = F.coalesce(F.size(F.filter("data", lambda x: x["symbol"].isNotNull() & (x["symbol"] != ""))),
                        F.lit(0))
     before = F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page"))
@@ -187,25 +187,41 @@ def merge_token_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def upsert_runs(spark: SparkSession, pages: DataFrame, table: str) -> str:
     """Merge feed runs into the stored latest-wins token table at ``table``.
 
-    Runs already recorded in ``<table>/runs`` are skipped, so merging a run
+    Runs already recorded in the newest version are skipped, so merging a run
     twice changes nothing.  Each merge writes a new version folder and never
     overwrites a folder it reads from; the newest version is the table.
     Returns the folder of the new version.
     """
     versions = _versions(spark, f"{table}/tokens")
-    merged_runs = f"{table}/runs"
-    if versions:
-        done = spark.read.parquet(merged_runs)
-        pages = pages.join(done, "run_id", "left_anti")
+    last = f"{table}/tokens/v={versions[-1]}" if versions else None
+    pages, runs = _unmerged(spark, pages, last)
     incoming = token_latest(pages)
-    merged = incoming if not versions else merge_token_latest(
-        spark.read.parquet(f"{table}/tokens/v={versions[-1]}"), incoming)
-    target = f"{table}/tokens/v={(versions[-1] + 1) if versions else 0}"
-    merged.write.mode("errorifexists").parquet(target)
-    pages.select("run_id").distinct().write.mode("append").parquet(merged_runs)
+    merged = merge_token_latest(read_version(spark, last), incoming) if last else incoming
+    return _write_version(merged, runs, f"{table}/tokens/v={(versions[-1] + 1) if versions else 0}")
+
+
+def _unmerged(spark: SparkSession, pages: DataFrame, last: str | None) -> tuple[DataFrame, DataFrame]:
+    """Pages of runs that the version at ``last`` lacks, and all runs with them."""
+    runs = pages.select("run_id").distinct()
+    if last is None:
+        return pages, runs
+    done = spark.read.parquet(last).where("merged_run is not null").select(F.col("merged_run").alias("run_id"))
+    return pages.join(done, "run_id", "left_anti"), runs.union(done).distinct()
+
+
+def _write_version(tokens: DataFrame, runs: DataFrame, target: str) -> str:
+    """Write a version and the runs merged into it in one job, so that a stop leaves
+    both or neither; files that a stopped job left uncommitted are not read."""
+    marks = runs.select(F.col("run_id").alias("merged_run"))
+    tokens.unionByName(marks, allowMissingColumns=True).write.mode("append").parquet(target)
     return target
 
 
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The tokens of a version, without its list of runs."""
+    return spark.read.parquet(path).where("merged_run is null").drop("merged_run")
+
+
 def _versions(spark: SparkSession, table: str) -> list[int]:
     try:
         found = spark.read.parquet(table).select("v").distinct().collect()
@@ -230,7 +246,7 @@ def token_history(pages: DataFrame) -> DataFrame:
     versioned = flagged.withColumn("version", F.sum(F.col("new").cast("int")).over(w))
     starts = versioned.where("new").select(
         "token_id", F.col("version").cast("int"), "v.symbol", "v.slug",
-        F.col("run_date").alias("valid_from"))
+        F.col("run_date").alias("valid_from"), F.col("run_id").alias("from_run"))
     nxt = Window.partitionBy("token_id").orderBy("version")
     return starts.withColumn("valid_to", F.lead("valid_from").over(nxt))
 
@@ -239,14 +255,15 @@ def merge_token_history(history: DataFrame, pages: DataFrame) -> DataFrame:
     """Merge newer feed runs into a stored history: close the current version
     of a changed token and add the new one; unchanged tokens stay as they are.
 
-    Runs dated on or before a token's current version change nothing for it,
+    Runs up to the one that began a token's current version, by date and then
+    run id (``from_run``), change nothing for it,
     so re-merging a run that is already in the history is a no-op.
     """
     fresh = token_history(pages)
     current = history.where("valid_to is null")
-    first_new = (fresh.join(current.select("token_id", F.col("valid_from").alias("cur_from")),
-                            "token_id", "left")
-                 .where(F.col("cur_from").isNull() | (F.col("valid_from") > F.col("cur_from"))))
+    start = F.struct("valid_from", "from_run")
+    first_new = (fresh.join(current.select("token_id", start.alias("cur_from")), "token_id", "left")
+                 .where(F.col("cur_from").isNull() | (start > F.col("cur_from"))))
     w = Window.partitionBy("token_id").orderBy("version")
     cand = (first_new.join(current.select("token_id", F.col("symbol").alias("cs"),
                                           F.col("slug").alias("cg"), F.col("version").alias("cv")),
@@ -257,8 +274,8 @@ def merge_token_history(history: DataFrame, pages: DataFrame) -> DataFrame:
     added = (cand.where(~same_as_current)
              .withColumn("k", F.row_number().over(w))
              .select("token_id", (F.coalesce("cv", F.lit(0)) + F.col("k")).cast("int").alias("version"),
-                     "symbol", "slug", "valid_from"))
-    all_rows = history.select("token_id", "version", "symbol", "slug", "valid_from").unionByName(added)
+                     "symbol", "slug", "valid_from", "from_run"))
+    all_rows = history.select("token_id", "version", "symbol", "slug", "valid_from", "from_run").unionByName(added)
     nxt = Window.partitionBy("token_id").orderBy("version")
     return all_rows.withColumn("valid_to", F.lead("valid_from").over(nxt))
 
@@ -266,24 +283,17 @@ def merge_token_history(history: DataFrame, pages: DataFrame) -> DataFrame:
 def merge_history_runs(spark: SparkSession, pages: DataFrame, table: str) -> str:
     """Merge feed runs into the stored token history at ``table``.
 
-    Runs already recorded in ``<table>/runs`` are skipped; the rest close
+    Runs already recorded in the newest version are skipped; the rest close
     the current version of each changed token and add the new one
     (:func:`merge_token_history`).  Each merge writes a new version folder
     and never overwrites a folder it reads from; the newest version is the
     table.  Returns the folder of the new version.
     """
     versions = _versions(spark, f"{table}/history")
-    merged_runs = f"{table}/runs"
-    if versions:
-        pages = pages.join(spark.read.parquet(merged_runs), "run_id", "left_anti")
-        stored = spark.read.parquet(f"{table}/history/v={versions[-1]}")
-        history = merge_token_history(stored, pages)
-    else:
-        history = token_history(pages)
-    target = f"{table}/history/v={(versions[-1] + 1) if versions else 0}"
-    history.write.mode("errorifexists").parquet(target)
-    pages.select("run_id").distinct().write.mode("append").parquet(merged_runs)
-    return target
+    last = f"{table}/history/v={versions[-1]}" if versions else None
+    pages, runs = _unmerged(spark, pages, last)
+    history = merge_token_history(read_version(spark, last), pages) if last else token_history(pages)
+    return _write_version(history, runs, f"{table}/history/v={(versions[-1] + 1) if versions else 0}")
 
 
 def export_lines(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -388,7 +398,7 @@ def run_symbol_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def run_token_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge every feed run into a fresh token table in one upsert."""
     target = upsert_runs(spark, _pages(spark, root), fresh_folder(spark, "token-latest"))
-    return spark.read.parquet(target).select(*TOKEN_COLUMNS)
+    return read_version(spark, target).select(*TOKEN_COLUMNS)
 
 
 def run_token_history(spark: SparkSession, root: str) -> DataFrame:
@@ -399,7 +409,7 @@ def run_token_history(spark: SparkSession, root: str) -> DataFrame:
     first = pages.select(F.min(F.struct("run_date", "run_id")).alias("k")).scalar()
     merge_history_runs(spark, pages.where(F.struct("run_date", "run_id") == first), table)
     target = merge_history_runs(spark, pages, table)
-    return spark.read.parquet(target).select(
+    return read_version(spark, target).select(
         "token_id", "version", "symbol", "slug", "valid_from", "valid_to")
 
 

@@ -186,7 +186,7 @@ def seed_counts(lines: DataFrame) -> DataFrame:
 def stored_tokens(pages: DataFrame) -> DataFrame:
     """Token table from the feed: usable-page items with a symbol, cut to the
     declared widths, earliest listing per id."""
-    items = (scan_items(pages).where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
+    items = (scan_items(pages).where(F.col("id").isNotNull() & F.col("symbol").isNotNull() & (F.col("symbol") != ""))
              .select(F.substring("id", 1, 36).alias("uuid"), F.substring("symbol", 1, 10).alias("symbol"),
                      F.substring("slug", 1, 50).alias("name"), *listing_order()))
     return first_per_key(items, ["uuid"], listing_order()).select("uuid", "symbol", "name")

@@ -55,7 +55,7 @@ def daily_returns(trades: DataFrame) -> DataFrame:
             .withColumn("prev_close", F.lag("close").over(w))
             .where("prev_day is not null")
             .select("token_id", "day", "prev_day", "close", "prev_close",
-                    (F.col("close").cast("double") / F.col("prev_close").cast("double") - 1)
+                    (F.try_divide(F.col("close").cast("double"), F.col("prev_close").cast("double")) - 1)
                     .alias("daily_return")))
 
 

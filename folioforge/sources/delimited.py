@@ -20,7 +20,7 @@ HEADER_PREFIXES = ("users_", "portfolio_")
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:
@@ -62,7 +62,7 @@ PORTFOLIO_FIELDS = (Field("uuid", 36), Field("user_id", 36), Field("name", 140),
                     Field("balance", kind="balance"))
 ASSET_FIELDS = (Field("uuid", 36), Field("symbol", 10), Field("name", 50))
 
-_DECIMAL_TEXT = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?$"
+_DECIMAL_TEXT = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?\z"
 
 
 def parse_balance(raw: Column) -> Column:

@@ -110,7 +110,7 @@ def read_balances(spark: SparkSession, out: str, portfolios: DataFrame) -> DataF
 # -- jobs over a data folder ------------------------------------------------
 
 def _buy_stream(spark: SparkSession, root: str) -> DataFrame:
-    return file_stream(spark, root, BUY_SCHEMA, glob="buy_requests.parquet")
+    return file_stream(spark, f"{root}/buy_requests.parquet", BUY_SCHEMA)
 
 
 def run_buy_stream_user_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -125,4 +125,5 @@ def run_buy_stream_posting(spark: SparkSession, root: str) -> DataFrame:
     portfolios, pages = read_tables(spark, root, "portfolios", "asset_pages")
     out = fresh_folder(spark, "buy-stream-posting")
     run_to_end(start_posting(_buy_stream(spark, root), portfolios, pages, out))
+    read_balances(spark, out, portfolios).write.parquet(f"{out}/balances")
     return read_posted_lots(spark, out)

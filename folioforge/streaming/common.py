@@ -29,12 +29,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, glob: str | None = None,
+def file_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``path`` as a stream."""
+    """Parquet files arriving in ``path`` as a stream; ``path`` can also be one file.
+
+    Spark streams a single file only where a pattern finds it, so the last
+    character is given as a pattern that fits nothing else.
+    """
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    path = path.rstrip("/")
+    path = f"{path[:-1]}[{path[-1]}]"
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)

@@ -75,5 +75,5 @@ def read_token_table(spark: SparkSession, out: str) -> DataFrame:
 
 def run_asset_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_folder(spark, "asset-feed-stream")
-    run_to_end(start_token_table(file_stream(spark, root, PAGE_SCHEMA, glob="asset_pages.parquet"), out))
+    run_to_end(start_token_table(file_stream(spark, f"{root}/asset_pages.parquet", PAGE_SCHEMA), out))
     return read_token_table(spark, out)

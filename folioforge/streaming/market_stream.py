@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from folioforge.functions.columns import to_hour
 from folioforge.session import fresh_folder
 from folioforge.streaming.common import (file_stream, latest_per_key, run_to_end,
                                          use_rocksdb_state, write_epoch)
@@ -26,7 +27,7 @@ BAR_KEY = ["token_id", "window_start"]
 
 def start_hourly_bars(trades: DataFrame, out: str, available_now: bool = True):
     use_rocksdb_state(trades.sparkSession)
-    hour = F.date_trunc("hour", F.col("transaction_datetime")).cast("timestamp_ntz")
+    hour = to_hour("transaction_datetime")
     bars = (trades.dropDuplicates(["uuid"]).where("transaction_datetime is not null")
             .groupBy("token_id", hour.alias("window_start")).agg(
                 F.count(F.lit(1)).alias("trades"), F.sum("volume").alias("vol"),
@@ -49,7 +50,7 @@ def read_hourly_bars(spark: SparkSession, out: str) -> DataFrame:
 
 def run_trade_stream_bars(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_folder(spark, "trade-stream-bars")
-    run_to_end(start_hourly_bars(file_stream(spark, root, TRADE_SCHEMA, glob="trades.parquet"), out))
+    run_to_end(start_hourly_bars(file_stream(spark, f"{root}/trades.parquet", TRADE_SCHEMA), out))
     return read_hourly_bars(spark, out)
 
 

@@ -1,6 +1,8 @@
 """Hand-built export lines and feed pages for the loading and feed rules."""
 
 import datetime as dt
+
+from pyspark.sql import functions as F
 from decimal import Decimal
 
 from folioforge.plans import feed, loading
@@ -111,7 +113,7 @@ def test_token_upsert_run_by_run_equals_all_at_once(spark, tmp_path):
     table = str(tmp_path / "tokens")
     for run in (1, 2, 1):                       # the repeated run changes nothing
         target = feed.upsert_runs(spark, pages.where(f"run_id = {run}"), table)
-    merged = spark.read.parquet(target).select(*feed.TOKEN_COLUMNS)
+    merged = feed.read_version(spark, target).select(*feed.TOKEN_COLUMNS)
     assert sorted(merged.collect()) == sorted(all_at_once.collect())
     a = {r.token_id: (r.symbol, r.slug, r.runs_listed) for r in merged.collect()}
     assert a["a"] == ("DOT", "s1-new", 2)
@@ -157,7 +159,7 @@ def test_stored_history_run_by_run_equals_all_at_once(spark, tmp_path):
     table = str(tmp_path / "history")
     for run in (1, 2, 2):                       # the repeated run changes nothing
         target = feed.merge_history_runs(spark, pages.where(f"run_id = {run}"), table)
-    merged = spark.read.parquet(target).select(*feed.token_history(pages).columns)
+    merged = feed.read_version(spark, target).select(*feed.token_history(pages).columns)
     assert sorted(merged.collect()) == sorted(feed.token_history(pages).collect())
 
 
@@ -222,3 +224,22 @@ def test_export_line_numbers_over_a_long_run_match_brute_force(spark):
                 want[(run, n)] = (i, sym, slug)
     assert got == want
     assert {(r.run_id, r.page, r.position) for r in bad.collect()} == bad_want
+
+
+def test_history_keeps_both_runs_of_one_day(spark, tmp_path):
+    day = dt.date(2026, 3, 1)
+    rows = [(run, day, 1, "OK", [("t", symbol, "s")]) for run, symbol in ((1, "A"), (2, "B"))]
+    pages = spark.createDataFrame(rows, "run_id long, run_date date, page int, status string, "
+                                        "data array<struct<id:string,symbol:string,slug:string>>")
+    for run in (1, 2):
+        target = feed.merge_history_runs(spark, pages.where(f"run_id = {run}"), str(tmp_path / "history"))
+    assert sorted((r.version, r.symbol) for r in feed.read_version(spark, target).collect()) == [(1, "A"), (2, "B")]
+
+
+def test_one_trailing_carriage_return_is_removed(spark):
+    lines = spark.createDataFrame([("assets_x.csv", i, "a|b|c" + end) for i, end in enumerate(("", "\r", "\r\r"))]
+                                  + [("assets_x.csv", 9, "\r\r")], "file_name string, line_no long, line string")
+    got = {r.line_no: r.fields for r in delimited.scan_lines(lines).collect()}
+    assert got == {0: ["a", "b", "c"], 1: ["a", "b", "c"], 2: ["a", "b", "c\r"], 9: ["\r"]}
+    texts = spark.createDataFrame([("12.5",), ("12.5\r",)], "t string")
+    assert [r[0] is None for r in texts.select(delimited.parse_balance(F.col("t"))).collect()] == [False, True]

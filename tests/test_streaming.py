@@ -99,3 +99,25 @@ def test_feed_stream_equals_batch_upsert(spark, request, which, tmp_path):
     got = rows_of_spark(feed_stream.read_token_table(spark, out))
     want = rows_of_spark(feed.run_token_upsert_latest(spark, root))
     assert got == want
+
+
+def test_tables_stored_as_a_file_or_as_a_folder_stream_alike(spark, sf001, tmp_path):
+    import os
+
+    from folioforge.streaming.market_stream import run_trade_stream_bars
+    spark.read.parquet(os.path.join(sf001, "trades.parquet")).repartition(3).write.parquet(str(tmp_path / "trades.parquet"))
+    one, many = (sorted(run_trade_stream_bars(spark, root).collect()) for root in (sf001, str(tmp_path)))
+    assert one and one == many
+
+
+def test_times_are_cut_without_the_session_zone(spark):
+    import datetime as dt
+
+    from folioforge.functions.columns import to_hour, to_second
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("select timestamp_ntz '2026-03-08 02:30:15.5' as t").select(to_second("t"), to_hour("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == (dt.datetime(2026, 3, 8, 2, 30, 15), dt.datetime(2026, 3, 8, 2))

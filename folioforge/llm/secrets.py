@@ -92,11 +92,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     rows = rows.select("doc_id", "owner", "repository", "text", "base", tokens.alias("tokens"))
     found = F.size("base") + F.size("tokens") > 0
-    # Rows with the same id and text have the same findings, so this names them.
+    # Rows with the same id and text have the same findings, so this names them.  Rows
+    # without findings go by their id alone, which spreads them in the join.
     rows = stored(rows.select("doc_id", "owner", "repository", "base", "tokens",
-                              F.when(found, F.sha2(F.concat_ws(":", "doc_id", "text"), 256)).alias("row")), "findings")
-    findings = (rows.where("row is not null")
-                .select("row", "owner", "repository", F.explode(F.concat("base", "tokens")).alias("span"))
+                              F.when(found, F.sha2(F.concat_ws(":", "doc_id", "text"), 256))
+                              .otherwise(F.col("doc_id").cast("string")).alias("row")), "findings")
+    findings = (rows.select("row", "owner", "repository", F.explode(F.concat("base", "tokens")).alias("span"))
                 .withColumn("value", F.sha2("span.value", 256)))
     # One row per value and place first, so that a value found everywhere is
     # reduced before it is shuffled.

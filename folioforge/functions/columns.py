@@ -43,11 +43,6 @@ def full_name(first: str | Column, last: str | Column) -> Column:
     return F.concat(col(first), F.lit(" "), col(last))
 
 
-def email(first: str | Column, last: str | Column, domain: str | Column) -> Column:
-    """``First.Last@domain`` with case kept."""
-    return F.concat(col(first), F.lit("."), col(last), F.lit("@"), col(domain))
-
-
 def _hash_text(seed, tag: str, key: Column) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(tag), key.cast("string")))
 
@@ -96,15 +91,6 @@ def to_hour(ts: str | Column) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def date_stamp(ts: str | Column) -> Column:
-    return F.date_format(col(ts), "yyyy-MM-dd")
-
-
-def round_half_up(c: str | Column, scale: int) -> Column:
-    """Decimal rounding half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(col(c), scale)
-
-
 def round_product(a: str | Column, b: str | Column, scale: int, whole_digits: int = 10,
                   fraction_digits: int = 11) -> Column:
     """``round(a * b, scale)`` half away from zero, without an intermediate rounding.

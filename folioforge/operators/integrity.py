@@ -34,14 +34,6 @@ def not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str) ->
     return kept.where((rows == 0) | ((rows == filled) & F.col(left_col).isNotNull()))
 
 
-def split_not_null(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(rows with every column filled, rows lacking one with ``column_name``)."""
-    first_null = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
-    ok = df.where(first_null.isNull())
-    bad = df.where(first_null.isNotNull()).withColumn("column_name", first_null)
-    return ok, bad
-
-
 def split_foreign_key(child: DataFrame, column: str, parent: DataFrame,
                       parent_column: str) -> tuple[DataFrame, DataFrame]:
     """(rows whose ``column`` has a parent, rows whose parent is missing).

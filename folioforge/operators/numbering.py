@@ -1,57 +1,70 @@
-"""Running sums and row numbers without a window over a whole group.
+"""Running sums, running maxima and row numbers without a window over a whole group.
 
 A window partitioned by a group sorts the whole group in one task, so a group
 holding a large share of the rows (a hot run, one huge table) stalls one task
-and can run it out of memory.  :func:`exclusive_running_sum` instead
-range-partitions the rows on (group, order), sums inside each range
-partition, and adds the totals of the partitions before it.  Every task then
-holds at most one range partition, and the only per-group state is one total
-per (group, range partition); that small table of totals is broadcast when
-its measured size allows.
+and can run it out of memory.  The functions here instead range-partition the
+rows on (group, order), aggregate inside each range partition, and add what the
+partitions before it hold.  Every task then holds at most one range partition,
+and the only per-group state is one row per (group, range partition).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioforge.operators.joins import broadcast_if_small
 from folioforge.session import checkpoint_root, cut_lineage
 
 
-def exclusive_running_sum(df: DataFrame, value: str, order: Sequence[str],
-                          groups: Sequence[str] = (), out: str = "offset",
-                          partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the rows of the same ``groups``
-    that come before this row in ``order`` (0 for the first row).
+def _running(df: DataFrame, value: Column, fold: Callable[[Column], Column], order: Sequence[str],
+             groups: Sequence[str], partitions: int | None) -> DataFrame:
+    """Add ``__inside`` and ``__before``: ``fold`` of ``value`` over the earlier rows
+    of the same range partition, and over the partitions before it.
 
     ``groups`` plus ``order`` must identify a row, so the order is total.
-    Null values count as 0; null group values form their own group.  The
-    range-partitioned rows are written to the checkpoint folder with their
-    partition number, so both passes over them (local sums and partition
-    totals) read the same stored copy and nothing stays in the cache.
+    Null group values form their own group.  The range-partitioned rows are
+    written to the checkpoint folder with their partition number, so both passes
+    over them read the same stored copy and nothing stays in the cache.
     """
     keys = [*groups, *order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(df.sparkSession)
     placed = cut_lineage(df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id()))
-    v = F.coalesce(F.col(value), F.lit(0))
     inside = Window.partitionBy(*groups, "__pid").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    local = placed.withColumn("__local", F.coalesce(F.sum(v).over(inside), F.lit(0)))
-    totals = placed.groupBy(*groups, "__pid").agg(F.sum(v).alias("__total"))
+    totals = placed.groupBy(*groups, "__pid").agg(fold(value).alias("__total"))
     earlier = Window.partitionBy(*groups).orderBy("__pid") \
         .rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select(*[F.col(g).alias(f"__g_{g}") for g in groups],
-                          F.col("__pid").alias("__bpid"),
-                          F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__base"))
+                          F.col("__pid").alias("__bpid"), fold(F.col("__total")).over(earlier).alias("__before"))
     on = F.col("__pid") == F.col("__bpid")
     for g in groups:
         on = on & F.col(g).eqNullSafe(F.col(f"__g_{g}"))
-    joined = local.join(broadcast_if_small(bases), on, "left")
-    return joined.select(*df.columns, (F.col("__base") + F.col("__local")).alias(out))
+    return placed.withColumn("__inside", fold(value).over(inside)).join(bases, on, "left")
+
+
+def exclusive_running_sum(df: DataFrame, value: str, order: Sequence[str],
+                          groups: Sequence[str] = (), out: str = "offset",
+                          partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``groups``
+    that come before this row in ``order`` (0 for the first row).
+
+    The order must be total; null values count as 0.
+    """
+    running = _running(df, F.coalesce(F.col(value), F.lit(0)), F.sum, order, groups, partitions)
+    total = F.coalesce("__before", F.lit(0)) + F.coalesce("__inside", F.lit(0))
+    return running.select(*df.columns, total.alias(out))
+
+
+def exclusive_running_max(df: DataFrame, value: str, order: Sequence[str],
+                          groups: Sequence[str] = (), out: str = "max_before",
+                          partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` of the rows of the same ``groups`` that
+    come before this row in ``order``, which must be total (null if there is none)."""
+    running = _running(df, F.col(value), F.max, order, groups, partitions)
+    return running.select(*df.columns, F.greatest("__before", "__inside").alias(out))
 
 
 def row_numbers(df: DataFrame, order: Sequence[str], groups: Sequence[str] = (),

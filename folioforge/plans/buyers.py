@@ -7,12 +7,10 @@ is combined on the map side before any shuffle.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from folioforge.operators.numbering import exclusive_running_max
 from folioforge.plans.buys import distinct_buys
 from folioforge.sources.tables import read_tables
 
@@ -143,42 +141,12 @@ def heavy_buyers_approx(buy_requests: DataFrame, share: float = 0.01) -> DataFra
     return per_user.where(F.col("buys_estimate") >= F.lit(share) * total)
 
 
-def late_buys(buy_requests: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
-    """Buys whose time is earlier than the latest time of any smaller seq.
-
-    The running maximum over the whole table is computed without a global
-    window: seqs are cut into contiguous blocks of about ``rows_per_block``
-    rows at approximate seq quantiles; each block's maximum is
-    prefix-maximised over the (few) blocks, and the running maximum inside a
-    block is a window partitioned by block.
-    """
-    b = distinct_buys(buy_requests, "user_id", "ts").where("ts is not null and seq is not null") \
-        .select("seq", "user_id", "ts").persist()
-    n = b.count()
-    if n == 0:
-        return b.select("seq", "user_id", "ts", F.col("ts").alias("max_prior_ts"),
-                        F.lit(0).cast("long").alias("lag_seconds")).limit(0)
-    blocks = max(1, math.ceil(n / rows_per_block))
-    # block edges at seq quantiles, so blocks hold similar row counts however
-    # the seqs are spread; any edges give the same answer
-    edges = b.approxQuantile("seq", [i / blocks for i in range(1, blocks)], 1 / (4 * blocks)) \
-        if blocks > 1 else []
-    splits = [-math.inf, *sorted(set(float(x) for x in edges)), math.inf]
-    if len(splits) > 2:
-        b = Bucketizer(splits=splits, inputCol="__seq_d", outputCol="__block").transform(
-            b.withColumn("__seq_d", F.col("seq").cast("double"))
-        ).select("seq", "user_id", "ts", F.col("__block").cast("long").alias("block"))
-    else:
-        b = b.withColumn("block", F.lit(0).cast("long"))
-    block_max = b.groupBy("block").agg(F.max("ts").alias("bmax"))
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = block_max.select("block", F.max("bmax").over(before).alias("prev_max"))
-    inside = Window.partitionBy("block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    # prefix has one row per block: at most n / rows_per_block rows
-    prior = (b.withColumn("in_max", F.max("ts").over(inside))
-             .join(F.broadcast(prefix), "block", "left")
-             .withColumn("max_prior_ts", F.greatest("in_max", "prev_max")))
-    return (prior.where(F.col("ts") < F.col("max_prior_ts"))
+def late_buys(buy_requests: DataFrame) -> DataFrame:
+    """Buys whose time is earlier than the latest time of any smaller seq."""
+    b = (distinct_buys(buy_requests, "user_id", "ts").where("ts is not null and seq is not null")
+         .select("seq", "user_id", "ts"))
+    return (exclusive_running_max(b, "ts", order=["seq"], out="max_prior_ts")
+            .where(F.col("ts") < F.col("max_prior_ts"))
             .select("seq", "user_id", "ts", "max_prior_ts",
                     F.timestamp_diff("SECOND", F.col("ts"), F.col("max_prior_ts")).alias("lag_seconds")))
 

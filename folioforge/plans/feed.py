@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from folioforge.functions.columns import clean_key, upper_key
-from folioforge.operators.joins import broadcast_if_small
 from folioforge.operators.numbering import exclusive_running_sum
 from folioforge.session import fresh_folder
 from folioforge.sources import delimited
@@ -324,17 +323,16 @@ def export_lines(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.filter("__items", lambda x: listed(x) & ~unquotable(x)).alias("__ok"),
         F.filter("__items", lambda x: listed(x) & unquotable(x)).alias("__bad"))
     counts = per_page.select("run_id", "page", F.size("__ok").cast("long").alias("__n"))
-    offsets = broadcast_if_small(
-        exclusive_running_sum(counts, "__n", order=["page"], groups=["run_id"], out="__before")
-        .select(F.col("run_id").alias("__orun"), F.col("page").alias("__opage"), "__before"))
+    offsets = (exclusive_running_sum(counts, "__n", order=["page"], groups=["run_id"], out="__lines_before")
+               .select(F.col("run_id").alias("__orun"), F.col("page").alias("__opage"), "__lines_before"))
     placed = per_page.join(offsets, per_page["run_id"].eqNullSafe(offsets["__orun"])
                            & (per_page["page"] == offsets["__opage"]), "left")
     item_cols = [F.col("__it.position").alias("position"), F.col("__it.id").alias("id"),
                  F.col("__it.symbol").alias("symbol"), F.col("__it.slug").alias("slug")]
-    lines = placed.select("run_id", "run_date", "page", "__before",
+    lines = placed.select("run_id", "run_date", "page", "__lines_before",
                           F.posexplode("__ok").alias("__i", "__it")).select(
         "run_id", "run_date", "page", *item_cols,
-        (F.col("__before") + F.col("__i") + 1).cast("long").alias("line_no"))
+        (F.col("__lines_before") + F.col("__i") + 1).cast("long").alias("line_no"))
     bad = per_page.select("run_id", "run_date", "page", F.explode("__bad").alias("__it")).select(
         "run_id", "run_date", "page", *item_cols)
     return lines, bad

@@ -1,4 +1,4 @@
-"""Reproducible generation of users, portfolios, samples and buy requests.
+"""Reproducible generation of portfolios, samples and buy requests.
 
 Randomness comes from :func:`folioforge.functions.columns.draw`, a hash of
 (seed, tag, key), so every table is the same for the same seed whatever the
@@ -7,46 +7,16 @@ partitioning, and a retried task regenerates exactly the rows it lost.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from folioforge.functions.columns import clean_key, draw, email, exp_volume, rand_int, row_uuid
-from folioforge.operators.numbering import row_numbers
+from folioforge.functions.columns import clean_key, draw, exp_volume, rand_int, row_uuid
 from folioforge.session import fresh_folder
 from folioforge.sources.asset_pages import DEFAULT_SYMBOLS, listing_key, ok_items
 from folioforge.sources.tables import read_tables
 
-# Name parts for generated users: invented syllables combined by rule.
-NAME_STARTS = ("Al", "Bo", "Ca", "Da", "El", "Fa", "Gi", "Ha", "Io", "Ju", "Ka", "Lu", "Ma",
-               "No", "Ol", "Pe", "Ra", "Sa", "Ti", "Va")
-NAME_ENDS = ("ra", "den", "lin", "mo", "ssa", "ton", "vi", "rek", "na", "lor")
-DEFAULT_DOMAINS = ("example.com", "example.org", "example.net", "mail.test", "inbox.test",
-                   "post.test")
-
-
-def _pick(values: Sequence[str], u) -> F.Column:
-    """Element of ``values`` chosen by a uniform draw ``u``."""
-    return F.element_at(F.array(*[F.lit(v) for v in values]), rand_int(u, 1, len(values)))
-
-
-def generate_users(spark: SparkSession, count: int, seed: int = 0,
-                   domains: Sequence[str] = DEFAULT_DOMAINS) -> DataFrame:
-    """``count`` users with an id, generated names and a derived email."""
-    ids = spark.range(count)
-
-    def name(tag):
-        return F.concat(_pick(NAME_STARTS, draw(seed, tag + "1", "id")),
-                        _pick(NAME_ENDS, draw(seed, tag + "2", "id")))
-
-    users = ids.select(row_uuid(seed, "user", "id").alias("uuid"), name("first").alias("first_name"),
-                       name("last").alias("last_name"),
-                       _pick(domains, draw(seed, "domain", "id")).alias("domain"))
-    return users.select("uuid", "first_name", "last_name",
-                        email("first_name", "last_name", "domain").alias("email_address"))
-
 
 def default_portfolios(app_users: DataFrame, seed: int = 0) -> DataFrame:
     """One 'Default Portfolio' with balance 0 per distinct user id."""
@@ -64,56 +34,23 @@ def _distinct_users(app_users: DataFrame) -> DataFrame:
             .select("uuid", "n.first_name", "n.last_name"))
 
 
-# Largest group numbered by a window inside one task.
-WINDOW_ROWS = 1_000_000
-
-
-def smallest_draws(keyed: DataFrame, n: int, population: int, groups: Sequence[str] = (),
-                   group_count: int = 1, out: str = "rank") -> DataFrame:
-    """Per group, the ``n`` rows with the smallest uniform draw ``u`` (ties by
+def smallest_draws(keyed: DataFrame, n: int, group: str, out: str = "rank") -> DataFrame:
+    """Per value of ``group``, the ``n`` rows with the smallest draw ``u`` (ties by
     ``uuid``), numbered 1..n in ``out``; every row of a group smaller than n.
 
-    ``population`` is the number of rows per group and ``group_count`` the
-    number of groups.  Draws are uniform on
-    [0, 1), so a threshold that expects n plus ten standard deviations lets
-    through the winners of every group while dropping almost all other rows
-    before any shuffle.  The one job that counts the survivors per group
-    also measures the largest group: groups of at most ``WINDOW_ROWS`` rows
-    are numbered by a window, larger ones by a distributed running count, so
-    no unbounded group is ever gathered into one task.  Should a group fall
-    short of min(n, population) below the threshold, all rows are ranked
-    instead, so the result is exact either way.
+    Spark ranks inside each partition first and shuffles only the rows that can
+    still win, for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    want = min(n, population)
-    threshold = min(1.0, (n + 10 * math.sqrt(n) + 10) / max(population, 1))
-    cand = keyed.where(F.col("u") < F.lit(threshold))
-    widest = population
-    if threshold < 1.0 and want > 0:
-        sizes = cand.groupBy(*groups).agg(F.count(F.lit(1)).alias("__c")).agg(
-            F.count(F.when(F.col("__c") >= want, 1)).alias("covered"), F.max("__c").alias("widest")).first()
-        if sizes["covered"] < group_count:
-            cand = keyed
-        else:
-            widest = sizes["widest"]
-    if widest <= WINDOW_ROWS:
-        # every group is known to be small: number it in one task
-        w = Window.partitionBy(*groups).orderBy("u", "uuid")
-        ranked = cand.withColumn(out, F.row_number().over(w).cast("long"))
-    else:
-        ranked = row_numbers(cand, order=["u", "uuid"], groups=list(groups), out=out)
-    return ranked.where(F.col(out) <= n)
+    order = Window.partitionBy(group).orderBy("u", "uuid")
+    return keyed.withColumn(out, F.row_number().over(order)).where(F.col(out) <= n)
 
 
 def sample_users(app_users: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
     """Exactly min(n, users) distinct users, uniformly without replacement.
 
-    Each user gets a seeded uniform key; the n smallest keys win
-    (:func:`smallest_draws`).
+    Each user gets a seeded uniform key; the n smallest keys win.
     """
-    users = _distinct_users(app_users).persist()
-    keyed = users.withColumn("u", draw(seed, "sample", "uuid"))
-    picked = smallest_draws(keyed, n, users.count())
-    return picked.select("uuid", "first_name", "last_name")
+    return _distinct_users(app_users).orderBy(draw(seed, "sample", "uuid"), "uuid").limit(n)
 
 
 def symbol_weights(pages: DataFrame, symbols: Sequence[str] = DEFAULT_SYMBOLS) -> DataFrame:
@@ -157,12 +94,11 @@ def generate_buys(spark: SparkSession, app_users: DataFrame, pages: DataFrame, r
     """
     if max_transactions < 1:
         raise ValueError("max_transactions must be at least 1")
-    users = app_users.select("uuid").where("uuid is not null").distinct().persist()
+    users = app_users.select("uuid").where("uuid is not null").distinct()
     per_round = users.select("uuid", F.explode(F.sequence(F.lit(1), F.lit(rounds))).alias("round"))
     round_key = F.concat_ws(":", F.col("round").cast("string"), F.col("uuid"))
     per_round = per_round.withColumn("u", draw(seed, "sample", round_key))
-    sampled = smallest_draws(per_round, num_users, users.count(), groups=["round"],
-                             group_count=rounds)
+    sampled = smallest_draws(per_round, num_users, "round")
     k = rand_int(draw(seed, "count", round_key), 1, max_transactions)
     each = sampled.select("round", "rank", "uuid", F.explode(F.sequence(F.lit(1), k)).alias("j"))
     vol_key = F.concat_ws(":", F.col("round").cast("string"), F.col("uuid"), F.col("j").cast("string"))

@@ -172,17 +172,6 @@ def seed_load(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     return counts
 
 
-def seed_counts(lines: DataFrame) -> DataFrame:
-    """Loaded and rejected row counts per table, without writing anything."""
-    out = None
-    for table, (accepted, rejected) in seed_tables(lines).items():
-        row = accepted.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
-            F.lit(table).alias("table_name"), "rows_loaded",
-            rejected.select(F.count(F.lit(1))).scalar().alias("rows_rejected"))
-        out = row if out is None else out.unionByName(row)
-    return out
-
-
 def stored_tokens(pages: DataFrame) -> DataFrame:
     """Token table from the feed: usable-page items with a symbol, cut to the
     declared widths, earliest listing per id."""
@@ -223,22 +212,39 @@ def _one_per_uuid(table: DataFrame) -> DataFrame:
     return first_per_key(table, ["uuid"], rest)
 
 
-def merge_users_and_portfolios(app_users: DataFrame, portfolios: DataFrame,
-                               lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(users, portfolios, rejected portfolio lines) after merging export files;
-    stored keys win, new keys are added."""
+def _merge(stored: DataFrame, incoming: DataFrame, table: str) -> DataFrame:
+    """Stored rows, one per uuid, and incoming ones with new uuids."""
     # stored ids repeat with small differences; the smallest copy wins, so
     # the choice never depends on row order
-    stored_u = _one_per_uuid(app_users.select(*TABLE_COLUMNS["user"]))
-    inc_u = first_per_key(users_in(lines).where("uuid is not null"), ["uuid"], FILE_ORDER)
-    users = stored_u.unionByName(
-        inc_u.join(stored_u.select("uuid"), "uuid", "left_anti").select(*TABLE_COLUMNS["user"]))
-    inc_p, rejected = _key_rules(portfolios_in(lines), ["uuid", "user_id"],
-                                 parent=users, parent_col="uuid", child_col="user_id")
-    stored_p = _one_per_uuid(portfolios.select(*TABLE_COLUMNS["portfolio"]))
-    ports = stored_p.unionByName(
-        inc_p.join(stored_p.select("uuid"), "uuid", "left_anti").select(*TABLE_COLUMNS["portfolio"]))
-    return users, ports, rejected
+    columns = TABLE_COLUMNS[table]
+    stored = _one_per_uuid(stored.select(*columns))
+    return stored.unionByName(incoming.join(stored.select("uuid"), "uuid", "left_anti").select(*columns))
+
+
+def merge_users(app_users: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(users, rejected user lines) after merging export files; stored keys win."""
+    incoming, rejected = _key_rules(users_in(lines), ["uuid"])
+    return _merge(app_users, incoming, "user"), rejected
+
+
+def merge_portfolios(portfolios: DataFrame, lines: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(portfolios, rejected portfolio lines) after merging export files; stored
+    keys win, and new portfolios need an owner in ``users``."""
+    incoming, rejected = _key_rules(portfolios_in(lines), ["uuid", "user_id"],
+                                    parent=users, parent_col="uuid", child_col="user_id")
+    return _merge(portfolios, incoming, "portfolio"), rejected
+
+
+def load_later_users(spark: SparkSession, app_users: DataFrame, portfolios: DataFrame, lines: DataFrame,
+                     out: str) -> None:
+    """Write the merged tables ``user`` and ``portfolio`` under ``out``, and the
+    lines that were not taken, with their reason, under ``rejected``."""
+    users, rejected = merge_users(app_users, lines)
+    users.write.parquet(f"{out}/user")
+    rejected.write.parquet(f"{out}/rejected/user")
+    merged, rejected = merge_portfolios(portfolios, lines, spark.read.parquet(f"{out}/user"))
+    merged.write.parquet(f"{out}/portfolio")
+    rejected.write.parquet(f"{out}/rejected/portfolio")
 
 
 def market_data(trades: DataFrame, bars: DataFrame, pages: DataFrame):
@@ -319,10 +325,7 @@ def run_token_incremental_load(spark: SparkSession, root: str) -> DataFrame:
 def run_user_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     users, ports, lines = read_tables(spark, root, "app_users", "portfolios", "feed_lines")
     out = fresh_folder(spark, "user-load")
-    merged_users, merged_ports, rejected = merge_users_and_portfolios(users, ports, lines)
-    merged_users.write.parquet(f"{out}/user")
-    merged_ports.write.parquet(f"{out}/portfolio")
-    rejected.write.parquet(f"{out}/rejected/portfolio")
+    load_later_users(spark, users, ports, lines, out)
     return spark.read.parquet(f"{out}/portfolio")
 
 

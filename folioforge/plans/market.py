@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folioforge.functions.columns import round_product
+from folioforge.operators.numbering import exclusive_running_max
 from folioforge.plans.buys import POSTING_CTES, accepted_lots, classify, distinct_buys, holdings
 from folioforge.sources.tables import read_tables
 
@@ -128,6 +129,80 @@ def valuation(lots: DataFrame, bars: DataFrame, as_of: dt.datetime = DEFAULT_AS_
                                                 "price_time", value.alias("value"))
 
 
+def gains(lots: DataFrame, bars: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Cost, value and unrealised gain per portfolio and token.
+
+    A lot costs its volume times the token's latest close when it was bought.  Lots
+    without a volume or a time, after ``as_of`` or before the token's first price
+    are counted as unpriced and left out of the sums.  The price at each lot's time
+    is a running maximum over bars and lots in time order, so a token with very many
+    of either is spread over tasks.
+    """
+    time = F.lit(as_of).cast("timestamp_ntz")
+    closes = (bars.where(F.col("close_price").isNotNull() & (F.col("price_datetime") <= time))
+              .groupBy("token_id", F.col("price_datetime").alias("at")).agg(F.max("close_price").alias("price"))
+              .select("token_id", "at", F.lit(0).alias("bought"), F.struct("at", "price").alias("bar")))
+    bought = lots.select("token_id", F.when(F.col("ts") <= time, F.col("ts")).alias("at"), F.lit(1).alias("bought"),
+                         "seq", "portfolio_id", "volume")
+    priced = (exclusive_running_max(bought.unionByName(closes, allowMissingColumns=True), "bar",
+                                    order=["at", "bought", "seq"], groups=["token_id"], out="latest")
+              .where("bought = 1").withColumn("cost", round_product("volume", "latest.price", 6)))
+    has_price = F.col("cost").isNotNull()
+    sums = priced.groupBy("portfolio_id", "token_id").agg(
+        F.count_if(has_price).alias("priced_buys"), F.count_if(~has_price).alias("unpriced_buys"),
+        F.coalesce(F.sum(F.when(has_price, F.col("volume"))), F.lit(0)).cast("decimal(25,6)").alias("volume"),
+        F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(38,6)").alias("cost"))
+    last = prices_as_of(bars, as_of).select("token_id", "close_price")
+    value = F.when(F.col("priced_buys") > 0, round_product("volume", "close_price", 6)).otherwise(0).cast("decimal(38,6)")
+    return (sums.join(last, "token_id", "left").withColumn("value", value)
+            .select("portfolio_id", "token_id", "priced_buys", "unpriced_buys", "volume", "cost", "value",
+                    (F.col("value") - F.col("cost")).cast("decimal(38,6)").alias("gain")))
+
+
+PORTFOLIO_GAIN_SQL = POSTING_CTES + """,
+p AS (SELECT token_id, price_datetime AS since, max(close_price) AS price FROM price_bars
+      WHERE close_price IS NOT NULL AND price_datetime <= TIMESTAMP '2026-07-01' GROUP BY 1, 2),
+l AS (SELECT lots.*, CASE WHEN ts <= TIMESTAMP '2026-07-01' AND volume IS NOT NULL THEN price END AS price
+      FROM lots ASOF LEFT JOIN p ON lots.token_id = p.token_id AND lots.ts >= p.since),
+s AS (SELECT portfolio_id, token_id, count(price) AS priced_buys, count(*) - count(price) AS unpriced_buys,
+             coalesce(sum(CASE WHEN price IS NOT NULL THEN volume END), 0) AS volume,
+             coalesce(sum(round(volume * price, 6)), 0) AS cost FROM l GROUP BY 1, 2),
+v AS (SELECT s.*, CASE WHEN priced_buys > 0 THEN round(CAST(volume AS DECIMAL(18,6)) * t.price, 6) ELSE 0 END AS value
+      FROM s LEFT JOIN (SELECT token_id, arg_max(price, since) AS price FROM p GROUP BY 1) t ON s.token_id = t.token_id)
+SELECT portfolio_id, token_id, priced_buys, unpriced_buys, CAST(volume AS DECIMAL(25,6)) AS volume,
+       CAST(cost AS DECIMAL(38,6)) AS cost, CAST(value AS DECIMAL(38,6)) AS value,
+       CAST(value - cost AS DECIMAL(38,6)) AS gain FROM v
+"""
+
+
+def token_correlations(trades: DataFrame) -> DataFrame:
+    """Pearson correlation of the daily returns of each pair of tokens.
+
+    Only returns over the same days are compared; pairs with fewer than two of them
+    are left out, and the correlation is null where one token's returns never differ.
+    The result has a row per pair of tokens; returns of a pair are summed where they
+    are joined, before they are shuffled.
+    """
+    returns = daily_returns(trades).where("prev_close <> 0").select("token_id", "prev_day", "day", "daily_return")
+    a = returns.select("prev_day", "day", F.col("token_id").alias("token_a"), F.col("daily_return").alias("x"))
+    b = returns.select("prev_day", "day", F.col("token_id").alias("token_b"), F.col("daily_return").alias("y"))
+    pairs = a.join(b, ["prev_day", "day"]).where("token_a < token_b").groupBy("token_a", "token_b").agg(
+        F.count(F.lit(1)).alias("days"), F.corr("x", "y").alias("r"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("both_vary"))
+    correlation = F.when(F.col("both_vary"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r"))))
+    return pairs.where("days >= 2").select("token_a", "token_b", "days", correlation.alias("correlation"))
+
+
+TOKEN_CORRELATIONS_SQL = f"""
+WITH r AS (SELECT * FROM ({TOKEN_DAILY_RETURNS_SQL}) WHERE prev_close <> 0)
+SELECT a.token_id AS token_a, b.token_id AS token_b, count(*) AS days,
+       CASE WHEN min(a.daily_return) < max(a.daily_return) AND min(b.daily_return) < max(b.daily_return)
+            THEN greatest(-1, least(1, corr(a.daily_return, b.daily_return))) END AS correlation
+FROM r a JOIN r b ON a.day = b.day AND a.prev_day = b.prev_day AND a.token_id < b.token_id
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+
 def bar_conflicts(bars: DataFrame) -> DataFrame:
     """Token-minutes with several distinct bars that disagree in their values."""
     b = bars.distinct().where("price_datetime is not null")
@@ -192,3 +267,12 @@ SELECT h.portfolio_id, h.token_id, h.total_volume, px.price, px.price_time,
        CAST(round(h.total_volume * px.price, 6) AS DECIMAL(38,6)) AS value
 FROM h LEFT JOIN px ON h.token_id = px.token_id
 """
+
+
+def run_portfolio_gain(spark: SparkSession, root: str) -> DataFrame:
+    buys, portfolios, pages, bars = read_tables(spark, root, "buy_requests", "portfolios", "asset_pages", "price_bars")
+    return gains(accepted_lots(classify(distinct_buys(buys), portfolios, pages)), bars)
+
+
+def run_token_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return token_correlations(read_tables(spark, root, "trades")[0])

@@ -104,7 +104,7 @@ def portfolios_of_user(spark: SparkSession, portfolios: DataFrame, user_id: str
 def append_users(spark: SparkSession, app_users: DataFrame, database: str, location: str) -> DataFrame:
     """Create the declared tables, append the user rows by position in bulk,
     and return the stored user table."""
-    create_tables(spark, database, location, reset=True)
+    create_tables(spark, database, location)
     target = f"`{database}`.`{USER.name}`"
     app_users.select(*USER.names).write.insertInto(target)
     return spark.table(target)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folioforge.functions.columns import clean_key
-from folioforge.operators.joins import broadcast_if_small
 
 ITEM = T.StructType([T.StructField("id", T.StringType()), T.StructField("symbol", T.StringType()),
                      T.StructField("slug", T.StringType())])
@@ -44,10 +43,9 @@ def run_stops(pages: DataFrame) -> DataFrame:
 def with_stop_page(pages: DataFrame) -> DataFrame:
     """Add ``stop_page`` to every page row (null if its run has none).
 
-    The per-run stops are measured and broadcast when small, so the page
-    rows, data included, are not shuffled; null run ids form one run.
+    Null run ids form one run.
     """
-    stops = broadcast_if_small(run_stops(pages).withColumnRenamed("run_id", "__stop_run"))
+    stops = run_stops(pages).withColumnRenamed("run_id", "__stop_run")
     joined = pages.join(stops, pages["run_id"].eqNullSafe(stops["__stop_run"]), "left")
     return joined.select(*pages.columns, "stop_page")
 
@@ -94,8 +92,3 @@ def listing_order() -> list[Column]:
 
 def listing_key() -> Column:
     return F.struct(*listing_order())
-
-
-def read_pages_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored JSON feed pages (one object per line) with the page schema."""
-    return spark.read.schema(PAGE_SCHEMA).json(path)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The raw extracts of a data folder, one Parquet file or folder each.
@@ -93,24 +92,11 @@ DECLARED = (USER, PORTFOLIO, TOKEN, POSITION, POSITION_TRANSACTION, TRANSACTION,
 SPECS = {t.name: t for t in DECLARED}
 
 
-def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    return spark.createDataFrame([], spec.schema)
-
-
-def conform_to(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Select the spec's columns in declared order and types."""
-    return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
-
-
-def create_tables(spark: SparkSession, database: str, location: str,
-                  reset: bool = False) -> list[str]:
+def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
     """Create the seven empty typed tables as Parquet tables under ``location``.
 
-    With ``reset`` the database and its tables are dropped first.  The
-    database becomes the session's current one.  Returns the qualified names.
+    The database becomes the session's current one.  Returns the qualified names.
     """
-    if reset:
-        spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     names = []
     for spec in DECLARED:
@@ -121,24 +107,3 @@ def create_tables(spark: SparkSession, database: str, location: str,
         names.append(f"{database}.{spec.name}")
     spark.catalog.setCurrentDatabase(database)
     return names
-
-
-def describe_tables(spark: SparkSession, database: str) -> DataFrame:
-    """Columns of each declared table with type, width, required flag and keys."""
-    rows = []
-    for spec in DECLARED:
-        described = {r["col_name"]: r["data_type"] for r in
-                     spark.sql(f"DESCRIBE TABLE `{database}`.`{spec.name}`").collect()
-                     if r["col_name"] and not r["col_name"].startswith("#")}
-        refs = dict(spec.references)
-        for pos, c in enumerate(spec.columns, start=1):
-            rows.append((spec.name, pos, c.name, described.get(c.name), c.width,
-                         c.required, c.name in spec.key, refs.get(c.name)))
-    schema = ("table_name string, position int, column_name string, data_type string, "
-              "width int, required boolean, primary_key boolean, references_table string")
-    return spark.createDataFrame(rows, schema)
-
-
-def append_rows(df: DataFrame, table: str) -> None:
-    """Append rows to a stored table, binding columns by position, in bulk."""
-    df.write.insertInto(table, overwrite=False)

@@ -186,7 +186,7 @@ def test_stored_users_repeated_with_changes_keep_one_copy_in_any_order(spark):
     for order in (rows, rows[::-1]):
         users = spark.createDataFrame(order, "uuid string, first_name string, last_name string, "
                                              "email_address string").repartition(3)
-        merged, _, _ = loading.merge_users_and_portfolios(users, ports, lines)
+        merged, _ = loading.merge_users(users, lines)
         got = sorted(tuple(r) for r in merged.collect())
         assert [r[0] for r in got] == ["u1", "u2"]
         picks.add(tuple(got))
@@ -243,3 +243,19 @@ def test_one_trailing_carriage_return_is_removed(spark):
     assert got == {0: ["a", "b", "c"], 1: ["a", "b", "c"], 2: ["a", "b", "c\r"], 9: ["\r"]}
     texts = spark.createDataFrame([("12.5",), ("12.5\r",)], "t string")
     assert [r[0] is None for r in texts.select(delimited.parse_balance(F.col("t"))).collect()] == [False, True]
+
+
+def test_lines_that_a_later_load_rejects_are_kept(spark, tmp_path):
+    # made-up lines: a repeated user, one without an id, an orphan portfolio
+    lines = spark.createDataFrame(
+        [("users_1.csv", n, x) for n, x in enumerate(["uuid|first_name", "u1|A|B|c", "u2|A|B|c", "u2|X|B|c", "\\N|A|B|c"], 1)]
+        + [("portfolio_1.csv", n, x) for n, x in enumerate(["uuid|user_id", "p1|u2|n|1", "p2|gone|n|1"], 1)],
+        "file_name string, line_no int, line string")
+    users = spark.createDataFrame([("u1", "Old", "B", "c")], "uuid string, first_name string, last_name string, email_address string")
+    ports = spark.createDataFrame([("p0", "u1", "n", None)], "uuid string, user_id string, name string, balance decimal(10,2)")
+    loading.load_later_users(spark, users, ports, lines, str(tmp_path))
+    read = lambda name, *cols: sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/{name}").select(*cols).collect())
+    assert read("user", "uuid", "first_name") == [("u1", "Old"), ("u2", "A")]
+    assert read("rejected/user", "line_no", "reason") == [(4, "duplicate_key"), (5, "null_key")]
+    assert read("portfolio", "uuid") == [("p0",), ("p1",)]
+    assert read("rejected/portfolio", "line_no", "reason") == [(3, "orphan")]

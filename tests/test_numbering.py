@@ -1,6 +1,6 @@
 import collections
 
-from folioforge.operators.numbering import exclusive_running_sum, row_numbers
+from folioforge.operators.numbering import exclusive_running_max, exclusive_running_sum, row_numbers
 
 
 def _brute_offsets(rows):
@@ -46,3 +46,10 @@ def test_row_numbers_count_from_one_per_group(spark):
 def test_empty_input_gives_empty_output(spark):
     df = spark.createDataFrame([], "g string, k int, v long")
     assert exclusive_running_sum(df, "v", order=["k"], groups=["g"]).count() == 0
+
+
+def test_running_max_sees_all_earlier_rows(spark):
+    rows = [(k, (k * 37) % 101 if k % 5 else None) for k in range(400)]
+    df = spark.createDataFrame(rows, "k int, v long")
+    got = {r.k: r.max_before for r in exclusive_running_max(df, "v", order=["k"], partitions=6).collect()}
+    assert got == {k: max((v for _, v in rows[:k] if v is not None), default=None) for k, _ in rows}

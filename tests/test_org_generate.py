@@ -39,16 +39,13 @@ def _bfs_reach(wp, mp):
     return want
 
 
-@pytest.mark.parametrize("limit", [64, 1])
-def test_org_reach_hand_built_cycles_and_self_management(spark, monkeypatch, limit):
+def test_org_reach_hand_built_cycles_and_self_management(spark):
     # 1 works for 10 and manages 20; 2 works for 20 and manages 30; 3 works
     # for 30 and manages 10 (a cycle).  4 works for 10 and 40 and is the only
     # manager of 40, the deepest level above it; 5 manages its own department
-    # 50 only.  Limit 1 sends every multi-department employee down the
-    # pair-by-pair path.
+    # 50 only.
     wp = {(1, 10), (2, 20), (3, 30), (4, 10), (4, 40), (5, 50), (6, 40), (6, 50), (7, 60)}
     mp = {(2, 10), (3, 20), (1, 30), (4, 40), (5, 50), (6, 60), (1, 40)}
-    monkeypatch.setattr(org, "SET_LIMIT", limit)
     w = spark.createDataFrame(sorted(wp), "eid long, did long")
     m = spark.createDataFrame(sorted(mp), "eid long, did long")
     got = {r.eid: (r.above, r.levels) for r in org.org_reach(w, m).collect()}
@@ -152,25 +149,16 @@ def _brute_smallest(rows, n):
             for rank, (u, uuid) in enumerate(sorted(items)[:n], start=1)}
 
 
-@pytest.mark.parametrize("claimed", [None, 10 ** 7])
-def test_smallest_draws_matches_sorting(spark, claimed):
+def test_smallest_draws_matches_sorting(spark):
     import random
     rnd = random.Random(5)
     # made-up keys; a few draws repeat so the uuid tie-break matters
     rows = [(g, f"id{i:05d}", round(rnd.random(), 3)) for g in (1, 2, 3) for i in range(4000)]
+    rows += [(4, "a", 0.5), (4, "b", 0.25)]
     df = spark.createDataFrame(rows, "round int, uuid string, u double")
-    # claiming a far larger population forces a threshold too tight to hold
-    # n rows, which must fall back to ranking every row
-    population = claimed or 4000
-    got = gen.smallest_draws(df, 40, population, groups=["round"], group_count=3).collect()
-    assert {(r["round"], r.uuid): r.rank for r in got} == _brute_smallest(rows, 40)
-
-
-def test_smallest_draws_without_groups_and_small_population(spark):
-    rows = [(0, f"u{i}", (i * 37 % 11) / 11) for i in range(7)]
-    df = spark.createDataFrame(rows, "g int, uuid string, u double").drop("g")
-    got = gen.smallest_draws(df, 50, 7).collect()
-    assert sorted(r.rank for r in got) == list(range(1, 8))
+    for n in (40, 3000):
+        got = gen.smallest_draws(df, n, "round").collect()
+        assert {(r["round"], r.uuid): r.rank for r in got} == _brute_smallest(rows, n)
 
 
 def test_reach_follows_a_long_chain_to_its_end(spark):

@@ -14,6 +14,7 @@ precision, so chunks are short enough for every sum to be exact.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -145,10 +146,14 @@ def _broadcast(spark: SparkSession, model: str) -> Broadcast[bytes]:
 
 def _to_arrow(lists: Iterable[list[int] | None]) -> pa.Array:
     """An array of lists, of which one at a time is held as Python numbers."""
-    ids = [None if x is None else np.array(x, np.int32) for x in lists]
-    offsets = np.cumsum([0, *(0 if x is None else len(x) for x in ids)], dtype=np.int32)
-    values = np.concatenate([np.zeros(0, np.int32), *(x for x in ids if x is not None)])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=pa.array([x is None for x in ids], pa.bool_()))
+    values, ends, missing = array("i"), array("i", [0]), []
+    for ids in lists:
+        values.extend(ids or ())
+        ends.append(len(values))
+        missing.append(ids is None)
+    numbers = pa.Array.from_buffers(pa.int32(), len(values), [None, pa.py_buffer(values)])
+    offsets = pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)])
+    return pa.ListArray.from_arrays(offsets, numbers, mask=pa.array(missing, pa.bool_()))
 
 
 def _from_arrow(lists: pa.Array) -> Iterable[list[int] | None]:
@@ -169,7 +174,8 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     @F.arrow_udf("array<int>")
     def whole(texts: pa.Array) -> pa.Array:
         pieces = _pieces(shared.value)
-        return _to_arrow(None if t is None else pieces.encode(t, 0, len(t)) for t in texts.to_pylist())
+        one_by_one = (t.as_py() for t in texts)
+        return _to_arrow(None if t is None else pieces.encode(t, 0, len(t)) for t in one_by_one)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     giant = F.coalesce(F.length("text") > PART_CHARS, F.lit(False))
@@ -204,8 +210,8 @@ def _encode_giants(rows: DataFrame, shared: Broadcast[bytes]) -> DataFrame:
     @F.arrow_udf("array<int>")
     def trace(part: pa.Array, after: pa.Array, enter: pa.Array, leave: pa.Array) -> pa.Array:
         pieces = _pieces(shared.value)
-        return _to_arrow(pieces.encode(t + a, i, len(t) + j) for t, a, i, j in
-                         zip(*(x.to_pylist() for x in (part, after, enter, leave))))
+        one_by_one = ([x.as_py() for x in row] for row in zip(part, after, enter, leave))
+        return _to_arrow(pieces.encode(t + a, i, len(t) + j) for t, a, i, j in one_by_one)
 
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PART_CHARS}}}"), F.lit(0))
     near = F.lit(CONTEXT_CHARS)

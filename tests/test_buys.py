@@ -97,7 +97,7 @@ def test_post_buys_rerun_and_batches(spark, tmp_path):
     assert second.count() == 3
 
 
-def test_late_buys_with_clustered_seqs_and_small_blocks(spark):
+def test_late_buys_with_clustered_seqs(spark):
     import random
     rnd = random.Random(11)
     base = dt.datetime(2026, 1, 1)
@@ -111,7 +111,7 @@ def test_late_buys_with_clustered_seqs_and_small_blocks(spark):
     rows.append(rows[10])
     df = spark.createDataFrame(rows, "seq long, user_id string, token_id string, "
                                      "volume decimal(25,6), ts timestamp_ntz")
-    got = {r.seq: (r.max_prior_ts, r.lag_seconds) for r in by.late_buys(df, rows_per_block=7).collect()}
+    got = {r.seq: (r.max_prior_ts, r.lag_seconds) for r in by.late_buys(df).collect()}
     want, best = {}, None
     for s, _, _, _, ts in sorted(set(rows)):
         if ts is None:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from folioforge.llm.storage import stored
@@ -39,6 +40,8 @@ LOWEST_SCORE = -32768.0
 UNKNOWN_PENALTY = 10.0
 # Characters of its neighbours that a part takes along; no piece is longer.
 CONTEXT_CHARS = 256
+# Pieces that a task gathers before it hands rows on, which bounds its memory.
+PIECES_AT_ONCE = 1 << 20
 
 
 class Pieces:
@@ -144,13 +147,18 @@ def _broadcast(spark: SparkSession, model: str) -> Broadcast[bytes]:
         return spark.sparkContext.broadcast(file.read())
 
 
-def _to_arrow(lists: Iterable[list[int] | None]) -> pa.Array:
-    """An array of lists, of which one at a time is held as Python numbers."""
+def _to_arrow(lists: Iterable[list[int] | None], most: int | None = None) -> pa.Array:
+    """An array of lists, of which one at a time is held as Python numbers.
+
+    With ``most``, it ends with the list that brings it to so many numbers.
+    """
     values, ends, missing = array("i"), array("i", [0]), []
     for ids in lists:
         values.extend(ids or ())
         ends.append(len(values))
         missing.append(ids is None)
+        if most is not None and len(values) >= most:
+            break
     numbers = pa.Array.from_buffers(pa.int32(), len(values), [None, pa.py_buffer(values)])
     offsets = pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)])
     return pa.ListArray.from_arrays(offsets, numbers, mask=pa.array(missing, pa.bool_()))
@@ -171,16 +179,22 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     """
     shared = _broadcast(docs.sparkSession, model)
 
-    @F.arrow_udf("array<int>")
-    def whole(texts: pa.Array) -> pa.Array:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(shared.value)
-        one_by_one = (t.as_py() for t in texts)
-        return _to_arrow(None if t is None else pieces.encode(t, 0, len(t)) for t in one_by_one)
+        for batch in batches:
+            one_by_one = (t.as_py() for t in batch.column(1))
+            lists = (None if t is None else pieces.encode(t, 0, len(t)) for t in one_by_one)
+            done = 0
+            while done < batch.num_rows:
+                some = _to_arrow(lists, PIECES_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(some)), some], names=["doc_id", "pieces"])
+                done += len(some)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     giant = F.coalesce(F.length("text") > PART_CHARS, F.lit(False))
     spaced = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE))))
-    short = rows.where(~giant).select("doc_id", whole(spaced).alias("pieces"))
+    schema = T.StructType([rows.schema["doc_id"], T.StructField("pieces", T.ArrayType(T.IntegerType()))])
+    short = rows.where(~giant).select("doc_id", spaced).mapInArrow(whole, schema)
     return short.unionByName(_encode_giants(rows.where(giant).withColumn("text", spaced), shared))
 
 

@@ -27,7 +27,7 @@ SMOOTHING = 5.0
 # number are drawn towards 0.
 STANDARD_NGRAMS, FEW_NGRAMS = 1000, 50
 # Bytes of a text hashed at a time, which bounds the memory a very long one needs.
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 20
 
 
 def ngram_buckets(text: bytes | None) -> Iterator[np.ndarray]:
@@ -45,8 +45,8 @@ def ngram_counts(docs: DataFrame, text_col: str) -> np.ndarray:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
             waiting, size = [], 0
-            for text in batch.column(0).to_pylist():
-                for buckets in ngram_buckets(text):
+            for text in batch.column(0):
+                for buckets in ngram_buckets(text.as_py()):
                     waiting.append(buckets)
                     size += len(buckets)
                     if size >= BYTES_AT_ONCE:
@@ -79,7 +79,7 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
-        return pa.array(map(of, texts.to_pylist()), pa.float64())
+        return pa.array((of(t.as_py()) for t in texts), pa.float64())
 
     return weigh(text.cast("binary"))
 

@@ -31,7 +31,7 @@ from folioforge.sources.tables import read_table
 BITS = 64
 HASH_SEED = 42
 # Shingles hashed at a time, which bounds the memory a very long text needs.
-SHINGLES_AT_ONCE = 1 << 18
+SHINGLES_AT_ONCE = 1 << 16
 
 
 def simhash(text: bytes | None, shingle_words: int) -> int:
@@ -61,7 +61,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     """``doc_id, fingerprint`` (a signed 64-bit number) of every row."""
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array((simhash(t, shingle_words) for t in texts.to_pylist()), pa.int64())
+        return pa.array((simhash(t.as_py(), shingle_words) for t in texts), pa.int64())
 
     return docs.select(F.col(id_col).alias("doc_id"), of(F.col(text_col).cast("binary")).alias("fingerprint"))
 

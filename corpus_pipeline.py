@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folioforge.llm import exact_dedup, mixing, pieces, quality, simhash
 from folioforge.session import fresh_folder
@@ -33,13 +34,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in the order in which training should see them."""
+    """All documents, with ``mix_position``: the order in which training should see them."""
     return mixing.in_mix_order(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The vocabulary pieces of each document."""
-    return pieces.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """``doc_id, mix_position, pieces``: the vocabulary pieces of each document and its place in the mix."""
+    # The place travels as part of the id, because encoding returns rows in any order.
+    placed = docs.select(F.struct("doc_id", "mix_position").alias("doc_id"), "text")
+    encoded = pieces.encode(placed, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encoded.select("doc_id.*", "pieces")
 
 
 STAGES = [

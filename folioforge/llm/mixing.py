@@ -131,11 +131,14 @@ def mix_sources(docs: DataFrame, source_col: str = "source", weights: Mapping[st
 
 
 def in_mix_order(docs: DataFrame, rows_per_file: int = 20_000, **options) -> DataFrame:
-    """``docs`` in the order of the mix: partition after partition, so written files too."""
+    """``docs`` in the order of the mix: partition after partition, so written files too.
+
+    ``mix_position`` comes with the rows, since readers need not keep the order of files.
+    """
     mixed = mix_sources(docs, **options)
     parts = int(docs.count() // rows_per_file) + 1
     part = F.least(F.floor(F.col("mix_position") / rows_per_file), F.lit(parts - 1)).cast("int")
-    return mixed.repartitionById(parts, part).sortWithinPartitions("mix_position").select(*docs.columns)
+    return mixed.repartitionById(parts, part).sortWithinPartitions("mix_position")
 
 
 def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:

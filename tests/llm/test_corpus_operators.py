@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from folioforge.llm import (exact_dedup, hamming_search, mixing, pieces, quality, repeats, secrets, simhash, url_filter,
                             warc)
 
@@ -140,6 +141,18 @@ def test_pieces_are_the_best_and_decode_exactly(spark, model, monkeypatch):
         assert not texts[i] or sum(p.scores[x] for x in ids) == best[-1]
 
 
+def test_encoded_corpus_keeps_the_order_of_the_mix(spark, model, tmp_path):
+    texts = [f"text {i}" for i in range(60)]
+    texts[7] = "very long " * 7000  # encoded apart from the others
+    table = docs(spark, texts, lambda i: f"s{i % 3}")
+    want = [r.doc_id for r in mixing.mix_sources(table).orderBy("mix_position").collect()]
+    corpus_pipeline.mix(spark, table, "").write.parquet(str(tmp_path / "mixed"))
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    assert encoded.columns == ["doc_id", "mix_position", "pieces"]
+    assert [r.doc_id for r in encoded.orderBy("mix_position").collect()] == want
+    assert by_id(encoded, "pieces") == by_id(pieces.encode(table, model), "pieces")
+
+
 def test_repeated_passages_match_all_windows(spark):
     rng = random.Random(5)
     shared = words(rng, 70, 10 ** 6)

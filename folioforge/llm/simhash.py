@@ -131,14 +131,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of their group.
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """One row of ``docs`` for each group, with all its columns.
 
-    Rows without an id cannot be told apart by it, so they all stay.
+    The row with the smallest id stays; rows without an id come last, and of rows
+    that repeat the id too, one stays.
     """
-    groups = near_duplicate_groups(docs, **options)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(dropped, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    # Ids can repeat, so rows are told apart by numbers, which the stored copy pins.
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
+    groups = near_duplicate_groups(rows.withColumn("__key", key), "__key", **options)
+    dropped = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("__row"))
+    return rows.join(stored(dropped, "near-duplicates"), "__row", "left_anti").drop("__row")
 
 
 def run_near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

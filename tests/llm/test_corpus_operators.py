@@ -53,6 +53,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert simhash.near_duplicate_groups(docs(spark, [])).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(7)
+    a, b, c = (words(rng, 60) for _ in range(3))
+    # made-up ids that repeat or are missing; upper case gives the same fingerprint
+    rows = [(1, a), (1, a.upper()), (5, a + " "), (5, b), (None, b.upper()), (None, c), (None, c.upper())]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert Counter((r.doc_id, r.text.lower()) for r in kept.collect()) == Counter([(1, a), (5, b), (None, c)])
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_some_mask_skips_any_differing_bits(distance):
     masks, rng = simhash.covering_masks(distance), random.Random(2)

@@ -1,7 +1,7 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
-Codes of 64 bits are indexed by each of four segments of 16 bits.  A code that
-differs from a query in at most ``4 * (r + 1) - 1`` bits differs in at most ``r``
+Codes of 64 bits are cut into ``m`` segments and indexed by each.  A code that
+differs from a query in at most ``m * (r + 1) - 1`` bits differs in at most ``r``
 bits in some segment, so looking up all segment values within radius ``r`` finds
 it.  The radius grows until that distance covers a query's k-th neighbour.
 
@@ -11,6 +11,9 @@ no more than a rare one.
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,8 +22,7 @@ from pyspark.sql import functions as F
 from folioforge.llm.storage import stored
 from folioforge.sources.tables import read_table
 
-BITS, SEGMENTS = 64, 4
-WIDTH = BITS // SEGMENTS
+BITS = 64
 # Parts in which the ids of one code are ranked before they meet.
 ID_PARTS = 64
 
@@ -53,8 +55,25 @@ def binary_code(vector: Column) -> Column:
     return sides(vector)
 
 
-def _segments(code: Column) -> Column:
-    return F.array(*[F.shiftrightunsigned(code, i * WIDTH).bitwiseAND((1 << WIDTH) - 1).cast("int") for i in range(SEGMENTS)])
+def segment_bounds(codes: int) -> list[int]:
+    """Where a code is cut: segments have about as many values as there are codes, so
+    that a value is shared by few of them, and 8 to 22 bits."""
+    segments = min(8, max(3, round(BITS / math.log2(max(codes, 2)))))
+    return [i * BITS // segments for i in range(segments + 1)]
+
+
+def _segments(code: Column, bounds: list[int]) -> Column:
+    return F.array(*[F.shiftrightunsigned(code, low).bitwiseAND((1 << (high - low)) - 1).cast("int")
+                     for low, high in zip(bounds, bounds[1:])])
+
+
+def _flips(bounds: list[int], radius: int) -> Column:
+    """For each segment, all numbers with ``radius`` bits."""
+    def of(width: int) -> Column:  # one text, since thousands of single literals take long to plan
+        flips = (sum(1 << bit for bit in bits) for bits in combinations(range(width), radius))
+        return F.split(F.lit(" ".join(map(str, flips))), " ").cast("array<int>")
+
+    return F.array(*[of(high - low) for low, high in zip(bounds, bounds[1:])])
 
 
 def _distance(a: str, b: str) -> Column:
@@ -68,16 +87,20 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     ``queries`` has distinct values in ``query``.  All codes at the last distance
     needed are returned.
     """
-    index = stored(codes.select("code", "n", F.posexplode(_segments(F.col("code"))).alias("segment", "value")), "code-index")
-    left, found, done = queries, None, []
-    for radius in range(WIDTH + 1):
+    bounds = segment_bounds(codes.count())
+    segments, width = len(bounds) - 1, max(high - low for low, high in zip(bounds, bounds[1:]))
+    index = stored(codes.select("code", "n", F.posexplode(_segments(F.col("code"), bounds)).alias("segment", "value")), "code-index")
+    # The limit is the distance of the k-th row found so far.
+    left, found, done = queries.withColumn("limit", F.lit(BITS)), None, []
+    for radius in range(width + 1):
         # All values that differ in this many bits from a segment's.
-        flips = F.filter(F.sequence(F.lit(0), F.lit((1 << WIDTH) - 1)), lambda x: F.bit_count(x) == radius)
-        probes = (left.select("query", F.posexplode(_segments(F.col("query"))).alias("segment", "own"))
-                  .select("query", "segment", "own", F.explode(flips).alias("flip"))
-                  .select("query", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value")))
-        hits = probes.join(index, ["segment", "value"]).select("query", "code", "n").distinct() \
-            .withColumn("distance", _distance("query", "code"))
+        probes = (left.withColumn("flips", _flips(bounds, radius))
+                  .select("query", "limit", "flips", F.posexplode(_segments(F.col("query"), bounds)).alias("segment", "own"))
+                  .select("query", "limit", "segment", "own", F.explode(F.col("flips")[F.col("segment")]).alias("flip"))
+                  .select("query", "limit", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value")))
+        # Spark takes the probes for as few as the queries, and would broadcast them without the hint.
+        hits = (probes.hint("merge").join(index, ["segment", "value"]).withColumn("distance", _distance("query", "code"))
+                .where("distance <= limit").select("query", "code", "n", "distance").distinct())
         if found is not None:
             hits = found.join(left, "query", "left_semi").unionByName(hits).distinct()
         # Rows at each distance, and how many are at least as near.
@@ -87,12 +110,14 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                   .where(F.col("before") < k))
         found = stored(hits.join(needed.select("query", "distance"), ["query", "distance"], "left_semi")
                        .select("query", "code", "n", "distance"), "near-codes")
-        covered = SEGMENTS * (radius + 1) - 1
-        ready = found.groupBy("query").agg(F.sum("n").alias("n"), F.max("distance").alias("kth")) \
-            .where((F.col("n") >= k) & (F.col("kth") <= covered) | F.lit(radius == WIDTH)).select("query")
-        ready = stored(ready, "covered-queries")
-        done.append(found.join(ready, "query", "left_semi"))
-        left = stored(left.join(ready, "query", "left_anti"), "open-queries")
+        covered = segments * (radius + 1) - 1
+        kth = found.groupBy("query").agg(F.sum("n").alias("n"), F.max("distance").alias("kth"))
+        states = stored(left.join(kth, "query", "left").select(
+            "query", F.when(F.col("n") >= k, F.col("kth")).otherwise(BITS).alias("limit"),
+            (F.coalesce((F.col("n") >= k) & (F.col("kth") <= covered), F.lit(False)) | F.lit(radius == width)).alias("ready")),
+            "query-states")
+        done.append(found.join(states.where("ready"), "query", "left_semi"))
+        left = states.where("not ready").select("query", "limit")
         if left.isEmpty():
             break
     result = done[0]

@@ -57,7 +57,8 @@ def test_org_reach_matches_breadth_first_search(spark, request, which):
     root = request.getfixturevalue(which)
     w = pd.read_parquet(os.path.join(root, "works_for.parquet"))
     m = pd.read_parquet(os.path.join(root, "manages.parquet"))
-    want = _bfs_reach(_pairs(w, "eid", "did"), _pairs(m, "eid", "did"))
+    # Employees whose departments are all null have nobody above them.
+    want = {e: (0, 0) for e in w.eid.dropna()} | _bfs_reach(_pairs(w, "eid", "did"), _pairs(m, "eid", "did"))
     got = {r.eid: (r.above, r.levels) for r in org.run_org_reach(spark, root).collect()}
     assert got == want
 

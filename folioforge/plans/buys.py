@@ -173,14 +173,15 @@ def post_buys(spark: SparkSession, buy_requests: DataFrame, portfolios: DataFram
     write(lots, "lots")
     write(rejected_buys(classified).withColumn("batch", F.lit(batch)), "rejects")
     classified.unpersist()
-    posted = spark.read.parquet(paths["lots"])
+    posted = spark.read.schema(lots.schema).parquet(paths["lots"])  # without lots there is no file to take it from
     this = posted.where(F.col("batch") == batch)
     write(this.select(F.col("position_id").alias("uuid"), "portfolio_id", "token_id", "volume", "batch"),
           "position")
     write(ledger_entries(this).drop("seq").withColumn("batch", F.lit(batch)), "position_transaction")
     last = _carry_last_buys(spark, paths["last"], this, batch)
     write(last.withColumn("batch", F.lit(batch)), "last")
-    state = spark.read.parquet(paths["last"]).where(F.col("batch") == batch).drop("batch")
+    state = spark.read.schema(last.withColumn("batch", F.lit(batch)).schema).parquet(paths["last"]).where(
+        F.col("batch") == batch).drop("batch")
     write(update_balances(portfolios, state).withColumn("batch", F.lit(batch)), "portfolio")
     return paths
 

@@ -13,6 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from folioforge.sources.tables import TableSpec
 
 NULL_TEXT = "\\N"
 HEADER_PREFIXES = ("users_", "portfolio_")
@@ -52,7 +55,13 @@ def of_kind(lines: DataFrame, prefix: str) -> DataFrame:
 class Field:
     name: str
     width: int | None = None       # text cut to this many characters
-    kind: str = "text"             # "text" or "balance"
+    kind: str = "text"             # "text", "balance", "time" or a decimal type
+
+
+def layout_of(spec: TableSpec) -> tuple[Field, ...]:
+    """The fields of a file that holds a declared table's columns in their order."""
+    kinds = {"string": "text", "timestamp_ntz": "time"}
+    return tuple(Field(c.name, c.width, kinds.get(c.dtype.simpleString(), c.dtype.simpleString())) for c in spec.columns)
 
 
 # Field layouts of the three export files.
@@ -65,39 +74,54 @@ ASSET_FIELDS = (Field("uuid", 36), Field("symbol", 10), Field("name", 50))
 _DECIMAL_TEXT = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?\z"
 
 
-def parse_balance(raw: Column) -> Column:
-    """Decimal text rounded half up to 2 places as DECIMAL(10,2).
+def parse_decimal(raw: Column, precision: int, scale: int) -> Column:
+    """Decimal text rounded half up to ``scale`` places.
 
     Null when the text is not ``[sign]digits[.digits]`` or when the rounded
-    value does not fit (absolute value 10^8 or more).  Half-up rounding to two
-    places depends only on the third decimal, so the fraction is cut to three
-    digits before the exact decimal cast.
+    value does not fit.  Half-up rounding depends only on the first decimal
+    that goes, so the fraction is cut behind it before the exact decimal cast.
     """
     ok = raw.rlike(_DECIMAL_TEXT)
     sign = F.regexp_extract(raw, _DECIMAL_TEXT, 1)
     whole = F.regexp_replace(F.regexp_extract(raw, _DECIMAL_TEXT, 2), "^0+(?=[0-9])", "")
-    frac = F.rpad(F.substring(F.regexp_extract(raw, _DECIMAL_TEXT, 3), 1, 3), 3, "0")
-    num = F.concat(sign, whole, F.lit("."), frac).try_cast("decimal(38,3)")
-    rounded = F.round(num, 2)
-    return F.when(ok & (F.abs(rounded) < 100_000_000), rounded.cast("decimal(10,2)"))
+    frac = F.rpad(F.substring(F.regexp_extract(raw, _DECIMAL_TEXT, 3), 1, scale + 1), scale + 1, "0")
+    num = F.concat(sign, whole, F.lit("."), frac).try_cast(f"decimal(38,{scale + 1})")
+    rounded = F.round(num, scale)
+    return F.when(ok & (F.abs(rounded) < 10 ** (precision - scale)), rounded.cast(f"decimal({precision},{scale})"))
+
+
+def parse_balance(raw: Column) -> Column:
+    """A balance as DECIMAL(10,2), see ``parse_decimal``."""
+    return parse_decimal(raw, 10, 2)
+
+
+def parse_time(raw: Column) -> Column:
+    """A time written as ``yyyy-MM-dd HH:mm:ss``; null when it is written otherwise or does not exist."""
+    return F.when(raw.rlike(r"^[0-9]{4}(-[0-9]{2}){2} [0-9]{2}(:[0-9]{2}){2}\z"), raw.try_cast("timestamp_ntz"))
 
 
 def conform_fields(scanned: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """Bind fields by position and convert them to the declared types.
 
     Adds one column per field and ``issues``: an array of
-    ``(column_name, code)`` for every truncated text, unparsable balance,
-    missing or extra field.  Characters are counted as code points.
+    ``(column_name, code)`` for every truncated text, unparsable number or
+    time, missing or extra field.  Characters are counted as code points.
     """
     n = F.size("fields")
     cols, issues = [], []
     for i, f in enumerate(layout):
         raw = F.get(F.col("fields"), i)
-        if f.kind == "balance":
-            value = parse_balance(raw)
+        if f.kind != "text":
+            if f.kind == "time":
+                value = parse_time(raw)
+            elif f.kind == "balance":
+                value = parse_balance(raw)
+            else:
+                kind = T.DataType.fromDDL(f.kind)
+                value = parse_decimal(raw, kind.precision, kind.scale)
             issues.append(F.when(raw.isNotNull() & value.isNull(),
                                  F.struct(F.lit(f.name).alias("column_name"),
-                                          F.lit("bad_number").alias("code"))))
+                                          F.lit("bad_time" if f.kind == "time" else "bad_number").alias("code"))))
         else:
             value = F.substring(raw, 1, f.width) if f.width else raw
             if f.width:
@@ -164,6 +188,17 @@ def write_named_files(spark: SparkSession, lines: DataFrame, out: str, line_sep:
     return written
 
 
+def write_in_order(lines: DataFrame, group: str, order: str, out: str, line_sep: str = "\r\n") -> None:
+    """Write ``line`` as text files below ``<out>/<group>=<value>/``, a new folder.
+
+    A group's lines may take several files; read by name, these keep ``order``.  Rows are
+    cut into ranges over group and order, so a group with most lines is written by many tasks.
+    """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (lines.select(group, order, "line").repartitionByRange(tasks, group, order).sortWithinPartitions(group, order)
+     .select(group, "line").write.partitionBy(group).option("lineSep", line_sep).text(out))
+
+
 def write_delimited(df: DataFrame, folder: str, prefix: str, run_date: str,
                     header: bool = True, line_sep: str = "\r\n") -> str:
     """Write ``df`` as unquoted pipe-delimited ``<prefix>_<run_date>.csv``.

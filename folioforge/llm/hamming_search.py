@@ -56,9 +56,9 @@ def binary_code(vector: Column) -> Column:
 
 
 def segment_bounds(codes: int) -> list[int]:
-    """Where a code is cut: segments have about as many values as there are codes, so
-    that a value is shared by few of them, and 8 to 22 bits."""
-    segments = min(8, max(3, round(BITS / math.log2(max(codes, 2)))))
+    """Where a code is cut: segments have 8 to 22 bits, and no more values than there are
+    codes, since looking up values that no code has costs more than sharing a few."""
+    segments = min(8, max(3, math.ceil(BITS / math.log2(max(codes, 2)))))
     return [i * BITS // segments for i in range(segments + 1)]
 
 

@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folioforge.functions.columns import clean_key, draw, exp_volume, rand_int, row_uuid
-from folioforge.session import fresh_folder
+from folioforge.operators.numbering import row_numbers
+from folioforge.session import checkpoint_root, cut_lineage, fresh_folder
 from folioforge.sources.asset_pages import DEFAULT_SYMBOLS, listing_key, ok_items
 from folioforge.sources.tables import read_tables
 
+# Draws are counted in 2 ** CELL_BITS cells, and again within one of them.
+CELL_BITS = 15
+
 
 def default_portfolios(app_users: DataFrame, seed: int = 0) -> DataFrame:
     """One 'Default Portfolio' with balance 0 per distinct user id."""
@@ -34,15 +38,43 @@ def _distinct_users(app_users: DataFrame) -> DataFrame:
             .select("uuid", "n.first_name", "n.last_name"))
 
 
-def smallest_draws(keyed: DataFrame, n: int, group: str, out: str = "rank") -> DataFrame:
+def with_smallest_draws(keyed: DataFrame, n: int, group: str) -> DataFrame:
     """Per value of ``group``, the ``n`` rows with the smallest draw ``u`` (ties by
-    ``uuid``), numbered 1..n in ``out``; every row of a group smaller than n.
+    ``uuid``); every row of a group smaller than n.
 
-    Spark ranks inside each partition first and shuffles only the rows that can
-    still win, for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    The draw of the n-th row is narrowed down by counting rows in cells, twice, and
+    everything below it is kept.  Draws are uniform, so its last cell has next to no
+    other rows, and no task ever holds a whole sample.
     """
+    if n < 1:
+        return keyed.where(F.lit(False))
+    cells = keyed.withColumn("__cell", F.floor(F.col("u") * float(1 << 2 * CELL_BITS)))
+
+    def cell_of_nth(rows: DataFrame, cell: Column, before: Column) -> DataFrame:
+        """``__group, __last, __before``: the cell with the n-th row, and how many rows come before it."""
+        counts = rows.groupBy(F.col(group).alias("__group"), cell.alias("__last")).agg(
+            F.count("*").alias("__n"), F.min(before).alias("__start"))
+        earlier = Window.partitionBy("__group").orderBy("__last").rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.withColumn("__before", F.col("__start") + F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+        return cut_lineage(counts.where((F.col("__before") < n) & (F.col("__before") + F.col("__n") >= n))
+                           .select("__group", "__last", "__before"))
+
+    checkpoint_root(keyed.sparkSession)
+    coarse = F.shiftright("__cell", CELL_BITS)
+    first = cell_of_nth(cells, coarse, F.lit(0).cast("long"))
+    second = cell_of_nth(cells.join(first, (F.col(group) == F.col("__group")) & (coarse == F.col("__last"))).drop("__group", "__last"),
+                         F.col("__cell"), F.col("__before"))
+    placed = cells.join(second, F.col(group) == F.col("__group"), "left")
+    below = placed.where(F.col("__last").isNull() | (F.col("__cell") < F.col("__last")))
     order = Window.partitionBy(group).orderBy("u", "uuid")
-    return keyed.withColumn(out, F.row_number().over(order)).where(F.col(out) <= n)
+    level = (placed.where(F.col("__cell") == F.col("__last")).withColumn("__place", F.row_number().over(order))
+             .where(F.col("__place") + F.col("__before") <= n))
+    return below.select(*keyed.columns).unionByName(level.select(*keyed.columns))
+
+
+def smallest_draws(keyed: DataFrame, n: int, group: str, out: str = "rank") -> DataFrame:
+    """The rows of :func:`with_smallest_draws`, numbered 1..n in ``out`` by their draw."""
+    return row_numbers(with_smallest_draws(keyed, n, group), ["u", "uuid"], [group], out)
 
 
 def sample_users(app_users: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
@@ -50,7 +82,9 @@ def sample_users(app_users: DataFrame, n: int = 100, seed: int = 0) -> DataFrame
 
     Each user gets a seeded uniform key; the n smallest keys win.
     """
-    return _distinct_users(app_users).orderBy(draw(seed, "sample", "uuid"), "uuid").limit(n)
+    checkpoint_root(app_users.sparkSession)
+    users = cut_lineage(_distinct_users(app_users).select("*", draw(seed, "sample", "uuid").alias("u"), F.lit(0).alias("all")))
+    return with_smallest_draws(users, n, "all").select("uuid", "first_name", "last_name")
 
 
 def symbol_weights(pages: DataFrame, symbols: Sequence[str] = DEFAULT_SYMBOLS) -> DataFrame:
@@ -89,12 +123,13 @@ def generate_buys(spark: SparkSession, app_users: DataFrame, pages: DataFrame, r
 
     Each user is given one seeded key per round and the num_users smallest
     keys of each round are kept (:func:`smallest_draws`), so only about
-    rounds * num_users rows are ever shuffled.  ``seq`` increases by round,
+    rounds * num_users rows are ever sorted.  ``seq`` increases by round,
     then user, then buy.
     """
     if max_transactions < 1:
         raise ValueError("max_transactions must be at least 1")
-    users = app_users.select("uuid").where("uuid is not null").distinct()
+    checkpoint_root(spark)
+    users = cut_lineage(app_users.select("uuid").where("uuid is not null").distinct())
     per_round = users.select("uuid", F.explode(F.sequence(F.lit(1), F.lit(rounds))).alias("round"))
     round_key = F.concat_ws(":", F.col("round").cast("string"), F.col("uuid"))
     per_round = per_round.withColumn("u", draw(seed, "sample", round_key))

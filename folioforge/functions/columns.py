@@ -74,6 +74,11 @@ def rand_int(u: Column, lo: int, hi: int) -> Column:
     return (F.lit(lo) + F.floor(u * F.lit(hi - lo + 1))).cast("int")
 
 
+def email_address(first_name: str | Column, last_name: str | Column, domain: str | Column) -> Column:
+    """``first.last@domain`` with case, spaces and accents as they are; null if a part is."""
+    return F.concat(col(first_name), F.lit("."), col(last_name), F.lit("@"), col(domain))
+
+
 def exp_volume(u: Column, rate: float = 6.0) -> Column:
     """Exponential value with the given rate, rounded to six places."""
     return F.round(-F.log(F.lit(1.0) - u) / F.lit(rate), 6).cast("decimal(15,6)")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from folioforge.operators.numbering import exclusive_running_max
 from folioforge.plans.buys import distinct_buys
+from folioforge.session import checkpoint_root, cut_lineage
 from folioforge.sources.tables import read_tables
 
 TOTAL = "decimal(25,6)"
@@ -54,6 +55,26 @@ FROM b GROUP BY token_id
 """
 
 
+def buyer_retention(buy_requests: DataFrame) -> DataFrame:
+    """Per month of a buyer's first buy and each month since: buyers, how many of them bought, and how much.
+
+    Buys are reduced to one row per buyer and month first, so a busy buyer is a few rows.
+    """
+    checkpoint_root(buy_requests.sparkSession)
+    monthly = (distinct_buys(buy_requests, "user_id", "volume", "ts").where("ts is not null")
+               .groupBy("user_id", F.trunc("ts", "month").alias("month")).agg(F.sum("volume").alias("v"))
+               .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id"))))
+    active = cut_lineage(monthly.groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active_buyers"), _total("v").alias("volume")))
+    cohorts = active.where("month = cohort_month").select("cohort_month", F.col("active_buyers").alias("cohort_size"))
+    last = active.agg(F.max("month").alias("m")).scalar()
+    months = cohorts.select("*", F.explode(F.sequence("cohort_month", last, F.expr("interval 1 month"))).alias("month"))
+    bought = F.coalesce("active_buyers", F.lit(0))
+    return months.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", "month", "cohort_size", bought.alias("active_buyers"), (bought / F.col("cohort_size")).alias("retention"),
+        F.coalesce("volume", F.lit(0)).cast("decimal(25,6)").alias("volume"))
+
+
 def daily_buy_activity(buy_requests: DataFrame) -> DataFrame:
     """Per day: buys, buyers, volume and the busiest buyer's count and share.
 
@@ -229,6 +250,10 @@ def run_token_buy_totals(spark: SparkSession, root: str) -> DataFrame:
     return token_buy_totals(_buys(spark, root))
 
 
+def run_buyer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return buyer_retention(_buys(spark, root))
+
+
 def run_daily_buy_activity(spark: SparkSession, root: str) -> DataFrame:
     return daily_buy_activity(_buys(spark, root))
 
@@ -275,3 +300,14 @@ WITH u AS (SELECT user_id, count(DISTINCT seq) AS buys_estimate FROM buy_request
 SELECT user_id, buys_estimate FROM u
 WHERE buys_estimate >= 0.01 * (SELECT count(DISTINCT seq) FROM buy_requests)
 """
+
+BUYER_RETENTION_SQL = """
+WITH b AS (SELECT DISTINCT seq, user_id, volume, date_trunc('month', ts)::DATE AS month FROM buy_requests WHERE ts IS NOT NULL),
+f AS (SELECT user_id, min(month) AS cohort_month FROM b GROUP BY user_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY cohort_month),
+m AS (SELECT cohort_month, cohort_size, unnest(generate_series(cohort_month::TIMESTAMP, (SELECT max(month) FROM b)::TIMESTAMP,
+                                                               INTERVAL 1 MONTH))::DATE AS month FROM s),
+a AS (SELECT cohort_month, month, count(DISTINCT user_id) AS n, sum(volume) AS v FROM b JOIN f USING (user_id) GROUP BY ALL)
+SELECT cohort_month, month, cohort_size, coalesce(n, 0) AS active_buyers, coalesce(n, 0) / cohort_size AS retention,
+       coalesce(v, 0) AS volume FROM m LEFT JOIN a USING (cohort_month, month)
+"""

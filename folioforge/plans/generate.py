@@ -8,18 +8,23 @@ partitioning, and a retried task regenerates exactly the rows it lost.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
+from itertools import count as counter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from folioforge.functions.columns import clean_key, draw, exp_volume, rand_int, row_uuid
-from folioforge.operators.numbering import row_numbers
+from folioforge.functions.columns import clean_key, draw, email_address, exp_volume, rand_int, row_uuid
+from folioforge.operators.numbering import exclusive_running_sum, row_numbers
 from folioforge.session import checkpoint_root, cut_lineage, fresh_folder
 from folioforge.sources.asset_pages import DEFAULT_SYMBOLS, listing_key, ok_items
+from folioforge.sources.delimited import NULL_TEXT, needs_quoting, write_delimited
 from folioforge.sources.tables import read_tables
 
 # Draws are counted in 2 ** CELL_BITS cells, and again within one of them.
 CELL_BITS = 15
+# Domains of invented email addresses.
+DOMAINS = ("gmail.com", "yahoo.com", "msn.com", "aol.com", "mozilla.com", "hotmail.com")
 
 
 def default_portfolios(app_users: DataFrame, seed: int = 0) -> DataFrame:
@@ -87,6 +92,58 @@ def sample_users(app_users: DataFrame, n: int = 100, seed: int = 0) -> DataFrame
     return with_smallest_draws(users, n, "all").select("uuid", "first_name", "last_name")
 
 
+def numbered_names(app_users: DataFrame, column: str) -> DataFrame:
+    """``number, name``: every usable value of a name column, repeats included, from 0.
+
+    Values that a load file could not hold unquoted, and empty ones, are left out.
+    """
+    name = F.col(column)
+    names = (app_users.where(name.isNotNull() & (name != "") & (name != NULL_TEXT) & ~needs_quoting(column))
+             .groupBy(name.alias("name")).agg(F.count("*").alias("n")))
+    return exclusive_running_sum(names, "n", ["name"], out="first").select(
+        F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("number"), "name")
+
+
+def generate_users(spark: SparkSession, app_users: DataFrame, portfolios: DataFrame, count: int = 20_000, seed: int = 0,
+                   domains: Sequence[str] = DOMAINS) -> DataFrame:
+    """``count`` invented users: ``uuid, first_name, last_name, email_address, portfolio_id``.
+
+    First and last names are drawn apart from each other, as often as ``app_users`` has
+    them.  Ids are new: they stand in neither table, also if users of the same seed were
+    loaded before.  Without usable names the result is empty.
+    """
+    checkpoint_root(spark)
+    taken = app_users.select("uuid").unionByName(portfolios.select("uuid"))
+    for attempt in counter():
+        users = spark.range(count).select("id", *[row_uuid(f"{seed}:{attempt}", kind, "id").alias(column)
+                                                  for kind, column in (("user", "uuid"), ("user portfolio", "portfolio_id"))])
+        ids = users.select("uuid").unionByName(users.select(F.col("portfolio_id").alias("uuid")))
+        if ids.join(taken, "uuid", "left_semi").isEmpty():
+            break
+    for column in ("first_name", "last_name"):
+        names = cut_lineage(numbered_names(app_users, column))
+        place = F.floor(draw(seed, column, "id") * F.lit(names.count()))
+        users = users.withColumn("number", place).join(names.withColumnRenamed("name", column), "number").drop("number")
+    domain = F.array(*map(F.lit, domains))[F.floor(draw(seed, "domain", "id") * len(domains)).cast("int")]
+    return users.select("uuid", "first_name", "last_name", email_address("first_name", "last_name", domain).alias("email_address"),
+                        "portfolio_id")
+
+
+def export_new_users(spark: SparkSession, users: DataFrame, out: str) -> DataFrame:
+    """Write generated users and their empty portfolios as load files below ``out``, a new folder.
+
+    ``report`` has the users and portfolios written.  Returns the users.
+    """
+    users.write.parquet(f"{out}/new_users")
+    users = spark.read.parquet(f"{out}/new_users")
+    today = datetime.now(timezone.utc).date().isoformat()
+    write_delimited(users.drop("portfolio_id"), out, "users", today)
+    write_delimited(users.select(F.col("portfolio_id").alias("uuid"), F.col("uuid").alias("user_id"),
+                                 F.lit("Default Portfolio").alias("name"), F.lit("0").alias("balance")), out, "portfolio", today)
+    users.agg(F.count("uuid").alias("users"), F.count("portfolio_id").alias("portfolios")).write.parquet(f"{out}/report")
+    return users
+
+
 def symbol_weights(pages: DataFrame, symbols: Sequence[str] = DEFAULT_SYMBOLS) -> DataFrame:
     """Per listed preferred symbol: its number of candidate listings, the id of
     its last listing, and its slice ``[lo, hi)`` of the cumulative count.
@@ -153,6 +210,11 @@ def generation_report(buys: DataFrame) -> DataFrame:
 
 # -- jobs over a data folder ------------------------------------------------
 
+def run_user_generation(spark: SparkSession, root: str) -> DataFrame:
+    users = generate_users(spark, *read_tables(spark, root, "app_users", "portfolios"))
+    return export_new_users(spark, users, fresh_folder(spark, "new-users"))
+
+
 def run_default_portfolios(spark: SparkSession, root: str) -> DataFrame:
     return default_portfolios(read_tables(spark, root, "app_users")[0])
 

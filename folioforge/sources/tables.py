@@ -9,6 +9,7 @@ extracts the jobs read (``app_users``, ``buy_requests`` and so on).  The
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -92,18 +93,23 @@ DECLARED = (USER, PORTFOLIO, TOKEN, POSITION, POSITION_TRANSACTION, TRANSACTION,
 SPECS = {t.name: t for t in DECLARED}
 
 
-def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
+def create_tables(spark: SparkSession, database: str, location: str, reset: bool = False) -> list[str]:
     """Create the seven empty typed tables as Parquet tables under ``location``.
 
-    The database becomes the session's current one.  Returns the qualified names.
+    Tables that exist stay as they are.  With ``reset`` they are replaced by empty ones in a
+    new folder below ``location``; the files of the old ones are left in place.  The
+    database becomes the session's current one.  Returns the qualified names.
     """
+    folder = f"{location}/{uuid4().hex}" if reset else location
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     names = []
     for spec in DECLARED:
         cols = ", ".join(f"`{c.name}` {c.dtype.simpleString()}" for c in spec.columns)
         qualified = f"`{database}`.`{spec.name}`"
+        if reset:
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet "
-                  f"LOCATION '{location}/{spec.name}'")
+                  f"LOCATION '{folder}/{spec.name}'")
         names.append(f"{database}.{spec.name}")
     spark.catalog.setCurrentDatabase(database)
     return names

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from folioforge.llm.storage import stored
+from folioforge.llm.storage import rows_at_once, stored
 from folioforge.sources.tables import read_table
 
 SPACE = "▁"
@@ -42,6 +42,8 @@ UNKNOWN_PENALTY = 10.0
 CONTEXT_CHARS = 256
 # Pieces that a task gathers before it hands rows on, which bounds its memory.
 PIECES_AT_ONCE = 1 << 20
+# Texts that a task hands to its Python worker at a time.
+TEXTS_AT_ONCE = 500
 
 
 class Pieces:
@@ -195,7 +197,9 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     spaced = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE))))
     schema = T.StructType([rows.schema["doc_id"], T.StructField("pieces", T.ArrayType(T.IntegerType()))])
     short = rows.where(~giant).select("doc_id", spaced).mapInArrow(whole, schema)
-    return short.unionByName(_encode_giants(rows.where(giant).withColumn("text", spaced), shared))
+    encoded = short.unionByName(_encode_giants(rows.where(giant).withColumn("text", spaced), shared))
+    with rows_at_once(docs.sparkSession, TEXTS_AT_ONCE):
+        return stored(encoded, "encoded-texts")
 
 
 def _encode_giants(rows: DataFrame, shared: Broadcast[bytes]) -> DataFrame:

@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioforge.llm import exact_dedup, mixing, pieces, quality, simhash
+from folioforge.llm.storage import rows_at_once, stored
 from folioforge.session import fresh_folder
 from folioforge.sources.tables import read_table
 
+# Texts that a task hands to its Python worker at a time while encoding.
+TEXTS_AT_ONCE = 500
+
 
 def classify_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that read like those labelled good."""
@@ -43,7 +47,8 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     # The place travels as part of the id, because encoding returns rows in any order.
     placed = docs.select(F.struct("doc_id", "mix_position").alias("doc_id"), "text")
     encoded = pieces.encode(placed, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encoded.select("doc_id.*", "pieces")
+    with rows_at_once(spark, TEXTS_AT_ONCE):
+        return stored(encoded.select("doc_id.*", "pieces"), "encoded-texts")
 
 
 STAGES = [

@@ -1,14 +1,14 @@
 """Exact duplicates by deterministic block naming.
 
 Each text is cut into blocks of a fixed size.  The distinct blocks of the corpus
-get integer names, one each; then adjacent names are paired and the distinct
-pairs are named in the same way, until one name stands for a whole text.  Two
-texts have the same final name exactly when they are equal, since a name is given
-to one content only and never derived from a hash alone.
-
-Blocks travel once, to be named.  Documents look their names up by two 64-bit
-hashes of the block; the naming step checks that no two different blocks share
-both, and takes other hashes if any do.
+are sorted, and the place of a block is its name; then adjacent names are paired,
+and the distinct pairs are sorted and named in the same way, until one name stands
+for a whole text.  Two texts have the same final name exactly when they are equal,
+and names depend on the texts alone, not on how rows are spread over tasks.
+
+Blocks travel once.  They are sorted, and looked up by documents, by two 64-bit
+hashes; the naming step checks that no two different blocks share both, and takes
+other hashes if any do.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioforge.llm.storage import stored
+from folioforge.llm.storage import first_of_each_group, stored
+from folioforge.operators.numbering import row_numbers
 from folioforge.sources.tables import read_table
 
 BLOCK_CHARS = 4096
@@ -38,11 +39,11 @@ def _name_blocks(texts: DataFrame, chars: int) -> DataFrame:
     """``row, doc_id, text_sha256, at, name``: the named blocks of every row."""
     for attempt in count():
         keys = [F.xxhash64(F.lit(2 * attempt + i), F.col("block")).alias(k) for i, k in enumerate(("h1", "h2"))]
-        names = stored(texts.select(F.explode(_blocks(F.col("text"), chars)).alias("block"))
-                       .select(*keys, "block").distinct()
-                       .select("h1", "h2", F.monotonically_increasing_id().alias("name")), "block-names")
-        if names.groupBy("h1", "h2").count().where("count > 1").isEmpty():
+        blocks = stored(texts.select(F.explode(_blocks(F.col("text"), chars)).alias("block"))
+                        .select(*keys, "block").distinct().select("h1", "h2"), "distinct-blocks")
+        if blocks.groupBy("h1", "h2").count().where("count > 1").isEmpty():
             break
+    names = row_numbers(blocks, ["h1", "h2"], out="name")
     # The row numbers are stored with the blocks, so that they stay what they are.
     rows = stored(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
                   .select("row", "doc_id", F.sha2("text", 256).alias("text_sha256"),
@@ -72,8 +73,7 @@ def text_identities(docs: DataFrame, id_col: str, text_col: str, block_chars: in
                  .agg(F.max(F.when(F.col("at") % 2 == 0, F.col("name"))).alias("left"),
                       F.coalesce(F.max(F.when(F.col("at") % 2 == 1, F.col("name"))), F.lit(-1)).alias("right")))
         pairs = stored(pairs, "name-pairs")
-        names = stored(pairs.select("left", "right").distinct()
-                       .withColumn("name", F.monotonically_increasing_id()), "pair-names")
+        names = row_numbers(pairs.select("left", "right").distinct(), ["left", "right"], out="name")
         parts = stored(pairs.join(names, ["left", "right"]).select("row", "at", "name"), "named-pairs")
         longest, level = longest // 2, level + 1
     whole.append(parts.select("row", F.lit(level).alias("level"), "name"))
@@ -102,16 +102,10 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns.
-
-    Dropped rows are found by id and text; rows that repeat both are one row.
-    """
-    sha = F.sha2(normalised(F.col(text_col)), 256)
-    groups = exact_duplicate_groups(docs, id_col, text_col)
-    kept = groups.where("kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__sha"))
-    same = F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__text_sha") == F.col("__sha"))
-    return (docs.withColumn("__text_sha", sha).join(kept, same, "left_semi")
-            .dropDuplicates([id_col, "__text_sha"]).select(*docs.columns))
+    """One row of ``docs`` for each text, with all its columns: the one that
+    :func:`exact_duplicate_groups` keeps."""
+    return first_of_each_group(docs, id_col, text_col, lambda texts: exact_duplicate_groups(texts).select(
+        "doc_id", F.col("keep_id").alias("first")))
 
 
 def run_exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,15 @@ def _schedule(shares: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), slots - 1), start, step, lambda done: done["order"])
 
 
+def _period(parts: DataFrame, slots: int) -> int:
+    """The fewest slots, up to ``slots``, in which every ``part`` of the whole is a whole
+    number of blocks; ``slots`` if there are none."""
+    exact = F.col("part") * F.col("n")
+    fits = (parts.select("part", F.explode(F.sequence(F.lit(1), F.lit(slots))).alias("n"))
+            .groupBy("n").agg(F.min((F.round(exact) >= 1) & (F.abs(exact - F.round(exact)) < 1e-9)).alias("fits")))
+    return fits.where("fits").agg(F.min("n")).first()[0] or slots
+
+
 def _timetable(sizes: DataFrame) -> DataFrame:
     """Where a source's ``turn``-th block of a period goes, in the periods from
     ``first`` up to ``last``.
@@ -78,8 +87,9 @@ def mix_sources(docs: DataFrame, source_col: str = "source", weights: Mapping[st
     """``docs`` with ``mix_position``, the place of each row in the mix.
 
     ``weights`` gives target weights by source; sources it does not name, or all
-    of them without it, weigh their number of rows to the ``power``.  Weights are
-    rounded to a ``slots``-th of the whole, one at least.  Within a source, rows
+    of them without it, weigh their number of rows to the ``power``.  Weights that come
+    out even in a period of up to ``slots`` blocks, such as 1 to 2, are kept exactly;
+    others are rounded to a ``slots``-th of the whole, one at least.  Within a source, rows
     follow in a shuffled order that depends only on their content.  The number of
     sources should stay in the hundreds; rows are unlimited, and so is the part of
     them that one source has.
@@ -99,8 +109,10 @@ def mix_sources(docs: DataFrame, source_col: str = "source", weights: Mapping[st
     if weights:
         named = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
         weight = F.coalesce(F.try_element_at(named, F.coalesce("__source", F.lit(""))), weight)
-    share = F.greatest(F.lit(1), F.round(slots * F.col("weight") / F.sum("weight").over(Window.partitionBy()))).cast("int")
-    sizes = stored(counts.withColumn("weight", weight).select(
+    part = F.col("weight") / F.sum("weight").over(Window.partitionBy())
+    parts = stored(counts.withColumn("weight", weight).withColumn("part", part), "source-weights")
+    share = F.greatest(F.lit(1), F.round(_period(parts, slots) * F.col("part"))).cast("int")
+    sizes = stored(parts.select(
         F.col("__source").alias("source"), share.alias("share"), F.ceil(F.col("count") / block_rows).alias("blocks"),
         F.ceil(F.col("count") / ROWS_PER_BUCKET).alias("buckets")), "source-shares")
     timetable = stored(_timetable(sizes), "timetable")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from folioforge.llm.storage import stored
+from folioforge.llm.storage import first_of_each_group, stored
 from folioforge.operators.graph import connected_components
 from folioforge.sources.tables import read_table
 
@@ -131,18 +131,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One row of ``docs`` for each group, with all its columns.
 
     The row with the smallest id stays; rows without an id come last, and of rows
     that repeat the id too, one stays.
     """
-    # Ids can repeat, so rows are told apart by numbers, which the stored copy pins.
-    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
-    key = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
-    groups = near_duplicate_groups(rows.withColumn("__key", key), "__key", **options)
-    dropped = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("__row"))
-    return rows.join(stored(dropped, "near-duplicates"), "__row", "left_anti").drop("__row")
+    return first_of_each_group(docs, id_col, text_col, lambda texts: near_duplicate_groups(texts, **options).select(
+        "doc_id", F.col("component_id").alias("first")))
 
 
 def run_near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,6 +103,31 @@ def test_mix_keeps_every_source_within_a_block_of_its_target(spark):
     assert mixing.mix_sources(docs(spark, [])).count() == 0
 
 
+def test_mix_keeps_to_the_given_weights_over_many_blocks(spark):
+    table = spark.range(100_000).selectExpr("id doc_id", "if(id % 3 = 0, 'a', 'b') source")
+    order = [r.source for r in mixing.mix_sources(table, weights={"a": 1, "b": 2}, block_rows=1).orderBy("mix_position").collect()]
+    placed = 0
+    for i, source in enumerate(order[:99_990], 1):
+        placed += source == "a"
+        assert abs(placed - i / 3) < 1
+    assert Counter(order) == {"a": 33_334, "b": 66_666}
+
+
+def test_names_of_texts_do_not_depend_on_the_partitioning(spark):
+    table = docs(spark, ["abcdefgh" * (i % 5) + str(i % 7) for i in range(60)])
+    names = [by_id(exact_dedup.text_identities(t, "doc_id", "text", 4), "level", "name")
+             for t in (table.coalesce(1), table.repartition(7, "text"))]
+    assert names[0] == names[1] and len(set(names[0].values())) == 35
+
+
+def test_rows_keep_columns_with_any_name(spark):
+    table = docs(spark, ["a b c d", "a b c d", None]).selectExpr("*", "1 __row", "2 doc", "3 `a.b`", "4 first")
+    for drop in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates):
+        kept = drop(table)
+        assert kept.columns == table.columns
+        assert sorted(kept.collect()) == sorted(table.where("doc_id <> 1").collect())
+
+
 def test_secrets(spark):
     # made-up credentials
     live, copied, token = "abcdef0123456789abcdef0123", "Zz9" * 5, "Qw3rtyUiopAsdfGhjkLzxc"

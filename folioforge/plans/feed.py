@@ -146,7 +146,7 @@ def symbol_conflicts(pages: DataFrame) -> DataFrame:
         .where(F.col("id_count") >= 2))
 
 
-def _listings(pages: DataFrame) -> DataFrame:
+def token_listings(pages: DataFrame) -> DataFrame:
     """Usable-page items keyed by clean token id, in feed order columns."""
     return (scan_items(pages).withColumn("token_id", clean_key("id"))
             .where("token_id is not null"))
@@ -158,8 +158,12 @@ TOKEN_COLUMNS = ["token_id", "symbol", "slug", "first_seen", "last_seen", "runs_
 def token_latest(pages: DataFrame) -> DataFrame:
     """Latest-wins token table, with a hidden ``last_key`` (the feed position of
     the winning listing) that later merges compare against."""
-    lst = _listings(pages)
-    return lst.groupBy("token_id").agg(
+    return latest_of(token_listings(pages))
+
+
+def latest_of(listings: DataFrame) -> DataFrame:
+    """The token table of the given listings."""
+    return listings.groupBy("token_id").agg(
         F.max_by(F.struct("symbol", "slug"), listing_key()).alias("v"),
         F.max(listing_key()).alias("last_key"),
         F.min("run_date").alias("first_seen"), F.max("run_date").alias("last_seen"),
@@ -236,8 +240,12 @@ def token_history(pages: DataFrame) -> DataFrame:
     (symbol, slug) differs from the token's previous listed run.  The window
     is per token, so its groups hold one row per run listing it.
     """
-    lst = _listings(pages)
-    per_run = lst.groupBy("token_id", "run_id", "run_date").agg(
+    return history_of(token_listings(pages))
+
+
+def history_of(listings: DataFrame) -> DataFrame:
+    """The versioned history of the given listings."""
+    per_run = listings.groupBy("token_id", "run_id", "run_date").agg(
         F.max_by(F.struct("symbol", "slug"), F.struct("page", "position")).alias("v"))
     w = Window.partitionBy("token_id").orderBy("run_date", "run_id")
     prev = F.lag("v").over(w)

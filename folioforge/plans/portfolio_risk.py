@@ -18,7 +18,7 @@ from folioforge.sources.tables import read_tables
 
 
 def price_changes(prices: DataFrame) -> DataFrame:
-    """``token_id, day, change``: by which part a closing price differs from that of the day before, where it does."""
+    """``token_id, day, change``: by which part a closing price differs from the one before, where it does."""
     price = F.col("price").cast("double")
     before = F.lag(price).over(Window.partitionBy("token_id").orderBy("day"))
     return (prices.withColumn("before", before).where(F.col("before") != 0)
@@ -35,7 +35,7 @@ def value_at_risk(lots: DataFrame, bars: DataFrame, from_day: dt.date = FROM_DAY
     """
     worst = math.ceil(round(share * (to_day - from_day).days, 9))
     prices = closing_prices(bars, from_day, to_day)
-    last = prices.where(F.col("day") == F.lit(to_day)).select("token_id", F.col("price").cast("double").alias("price"))
+    last = prices.where(F.col("until") == F.lit(to_day)).select("token_id", F.col("price").cast("double").alias("price"))
     volume = F.coalesce(F.sum("volume"), F.lit(0)).cast("double")
     held = (lots.groupBy("portfolio_id", "token_id").agg(volume.alias("volume")).join(last, "token_id", "left")
             .select("portfolio_id", "token_id", F.coalesce(F.col("volume") * F.col("price"), F.lit(0.0)).alias("value")))

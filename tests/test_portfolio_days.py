@@ -1,6 +1,7 @@
 """Daily portfolio values against a day-by-day model."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -60,3 +61,10 @@ def test_days_without_bars_and_prices_before_the_first_day(spark):
     rows = portfolio_days.daily_values(lots, bars, dt.date(2026, 1, 3), dt.date(2026, 1, 6)).orderBy("day").collect()
     assert [(r.portfolio_id, r.day.day, *map(int, r[2:])) for r in rows] == [
         ("p", 3, 1, 0, 14), ("p", 4, 1, 0, 14), ("p", 5, 2, 1, 18), ("p", 6, 2, 0, 19)]
+
+
+def test_single_days_of_portfolios_are_not_moved(spark, sf001):
+    buys, portfolios, pages, bars = read_tables(spark, sf001, "buy_requests", "portfolios", "asset_pages", "price_bars")
+    values = portfolio_days.daily_values(accepted_lots(classify(distinct_buys(buys), portfolios, pages)), bars)
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(portfolio_id#\d+, day", plan)

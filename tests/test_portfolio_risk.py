@@ -1,6 +1,7 @@
 """Value at risk against a day-by-day replay."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pytest
@@ -46,3 +47,9 @@ def test_matches_a_replay_of_every_day(spark, request, which, from_day, to_day,
     assert got.keys() == want.keys() and any(w[1] for w in want.values())
     for portfolio, row in want.items():
         assert got[portfolio] == pytest.approx(row, rel=1e-9, abs=1e-6)
+
+
+def test_single_days_of_portfolios_are_not_moved(spark, sf001):
+    buys, portfolios, pages, bars = read_tables(spark, sf001, "buy_requests", "portfolios", "asset_pages", "price_bars")
+    risk = portfolio_risk.value_at_risk(accepted_lots(classify(distinct_buys(buys), portfolios, pages)), bars)
+    assert not re.search(r"hashpartitioning\(portfolio_id#\d+, day", risk._jdf.queryExecution().executedPlan().toString())

@@ -130,7 +130,8 @@ def block_winners(anchors: DataFrame, rows: DataFrame, choose: Choose, k: int) -
                             "anchor": ids[some][row], "slot": np.full(len(row), slot, np.int32),
                             "id": row_ids[column], "score": pa.array(scores[row, column].tolist(), pa.int64())})
 
-    return copies.join(dealt, "part").select("anchors", "rows").mapInArrow(score, "anchor long, slot int, id long, score long")
+    # Spark takes the copies for as small as one of them, and would gather them all on the driver to send them out.
+    return copies.hint("merge").join(dealt, "part").select("anchors", "rows").mapInArrow(score, "anchor long, slot int, id long, score long")
 
 
 def _first(df: DataFrame, keys: list[str], k: int) -> DataFrame:

@@ -89,6 +89,13 @@ def test_hard_negatives_match_all_scores(spark, monkeypatch, scale):
     assert hard_negatives.hard_negatives(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_of_anchors_do_not_pass_through_the_driver(spark):
+    vectors = spark.range(300).select(F.col("id"), (F.col("id") % 3).alias("label"), F.array(F.col("id") / 300).alias("vector"))
+    blocks = hard_negatives.packed(vectors, [])
+    found = hard_negatives.block_winners(blocks, blocks, lambda scores, same, limits: [(0, same)], 2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scores_of_texts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "PAIRS_AT_ONCE", 300)
     rng = random.Random(3)

@@ -202,8 +202,8 @@ def users_without_portfolio(app_users: DataFrame, portfolios: DataFrame,
     """Users owning no portfolio, with their number of distinct buys."""
     owners = portfolios.select(F.col("user_id").alias("uuid")).where("uuid is not null").distinct()
     lonely = app_users.select("uuid").where("uuid is not null").distinct().join(owners, "uuid", "left_anti")
-    buys = (buy_requests.select(F.col("user_id").alias("uuid"), "seq")
-            .join(lonely, "uuid", "left_semi").distinct()
+    # Counted before the join, so that a user with very many buys is one row there.
+    buys = (buy_requests.select(F.col("user_id").alias("uuid"), "seq").where("uuid is not null").distinct()
             .groupBy("uuid").agg(F.count(F.lit(1)).alias("buys")))
     return lonely.join(buys, "uuid", "left").select(
         "uuid", F.coalesce("buys", F.lit(0)).cast("long").alias("buys"))

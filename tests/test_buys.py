@@ -134,3 +134,9 @@ def test_post_buys_balances_follow_the_highest_seq_across_batches(spark, tmp_pat
     snap = spark.read.parquet(f"{out}/portfolio").where("batch = 1").drop("batch")
     want = spark.read.parquet(f"{single}/portfolio").drop("batch")
     assert sorted(snap.collect()) == sorted(want.collect())
+
+
+def test_buys_are_counted_before_they_meet_users(spark, sf001):
+    # A join by user would put all buys of the busiest user into one task.
+    plan = by.run_users_without_portfolio(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" not in plan

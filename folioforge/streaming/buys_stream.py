@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folioforge.plans.buys import (BALANCE_LIMIT, accepted_lots, ledger_entries,
-                                   portfolio_choice, rejected_buys, update_balances)
+from folioforge.plans.buys import accepted_lots, classify, ledger_entries, rejected_buys, update_balances
 from folioforge.session import fresh_folder
-from folioforge.sources.asset_pages import listed_token_ids
 from folioforge.sources.tables import read_tables
 from folioforge.streaming.common import (file_stream, latest_per_key, run_to_end,
                                          use_rocksdb_state, write_epoch)
@@ -61,6 +59,9 @@ def start_posting(buys: DataFrame, portfolios: DataFrame, asset_pages: DataFrame
     """Start posting a stream of buy requests against static portfolios and
     feed pages.
 
+    The stream itself only drops replays; portfolios and listed tokens are joined
+    to each micro-batch, where their size does not matter.
+
     Per micro-batch: lots (the posting journal), ledger rows and rejects are
     written to the batch's epoch partition, and each buyer's last accepted
     buy in the batch is recorded.  Balances are the portfolios overwritten
@@ -68,18 +69,9 @@ def start_posting(buys: DataFrame, portfolios: DataFrame, asset_pages: DataFrame
     smaller seq never overwrites a later buy.
     """
     use_rocksdb_state(buys.sparkSession)
-    choice = portfolio_choice(portfolios).select("user_id", "portfolio_id")
-    listed = listed_token_ids(asset_pages).select("token_id", F.lit(True).alias("__listed"))
-    fresh = buys.dropDuplicates(["seq"])
-    joined = fresh.join(choice, "user_id", "left").join(listed, "token_id", "left")
-    reason = (F.when(F.col("portfolio_id").isNull(), F.lit("no_portfolio"))
-              .when(F.col("__listed").isNull(), F.lit("unknown_token"))
-              .when(F.round(F.col("volume"), 2) >= BALANCE_LIMIT, F.lit("volume_overflow")))
-    classified = joined.select("seq", "user_id", "token_id", "volume", "ts", "portfolio_id",
-                               reason.alias("reason"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        batch = classify(batch, portfolios, asset_pages).persist()
         lots = accepted_lots(batch)
         write_epoch(lots, f"{out}/lots", epoch)
         write_epoch(ledger_entries(lots).drop("seq"), f"{out}/position_transaction", epoch)
@@ -89,7 +81,7 @@ def start_posting(buys: DataFrame, portfolios: DataFrame, asset_pages: DataFrame
         write_epoch(last, f"{out}/last_buys", epoch)
         batch.unpersist()
 
-    writer = (classified.writeStream.outputMode("append").foreachBatch(sink)
+    writer = (buys.dropDuplicates(["seq"]).writeStream.outputMode("append").foreachBatch(sink)
               .option("checkpointLocation", f"{out}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

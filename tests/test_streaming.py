@@ -67,6 +67,20 @@ def test_posting_stream_equals_batch(spark, odd, tmp_path):
         rows_of_spark(buys.run_buy_balances(spark, odd))
 
 
+def test_posting_stream_with_tables_too_large_to_broadcast(spark, sf001, tmp_path):
+    portfolios, pages = read_tables(spark, sf001, "portfolios", "asset_pages")
+    stream = file_stream(spark, f"{sf001}/buy_requests.parquet", buys_stream.BUY_SCHEMA)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        run_to_end(buys_stream.start_posting(stream, portfolios, pages, str(tmp_path)))
+    finally:
+        spark.conf.set(limit, before)
+    lots = buys_stream.read_posted_lots(spark, str(tmp_path))
+    assert rows_of_spark(lots) == rows_of_spark(buys.run_buy_posting(spark, sf001).select(*lots.columns))
+
+
 def test_trade_bars_stream(spark, odd, tmp_path):
     src = str(tmp_path / "in")
     paths = _split(odd, "trades", src, 4)

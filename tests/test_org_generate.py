@@ -1,8 +1,10 @@
 import collections
 import os
+import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from folioforge.plans import generate as gen
 from folioforge.plans import org
@@ -52,6 +54,19 @@ def test_org_reach_hand_built_cycles_and_self_management(spark):
     assert got == _bfs_reach(wp, mp)
 
 
+def test_org_reach_keeps_managers_of_large_departments_together(spark):
+    rng = random.Random(3)
+    wp = {(e, rng.randrange(12)) for _ in range(2) for e in range(0, 2600, 40)}
+    mp = {(e, 1 + rng.randrange(12)) for e in range(2500)}
+    w, m = spark.createDataFrame(sorted(wp), "eid long, did long"), spark.createDataFrame(sorted(mp), "eid long, did long")
+    assert {r.eid: (r.above, r.levels) for r in org.org_reach(w, m).collect()} == _bfs_reach(wp, mp)
+    places = m.select(F.col("eid").alias("mgr"), F.expr(f"eid div {org.BITS}").alias("block"),
+                      F.expr(f"cast(eid % {org.BITS} div 64 as int)").alias("word"),
+                      F.expr("shiftleft(1L, cast(eid % 64 as int))").alias("bit")).distinct()
+    reach = org.managers_by_steps(w, m.withColumnRenamed("eid", "mgr"), places)
+    assert reach.groupBy("steps").count().agg({"count": "max"}).first()[0] <= 12 * 3  # not 12 * 2500
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_org_reach_matches_breadth_first_search(spark, request, which):
     root = request.getfixturevalue(which)

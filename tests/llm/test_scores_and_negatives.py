@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +133,13 @@ def test_spelling_is_a_distribution_and_adaptation_follows_the_chain_rule():
         want.append(chain)
     got = language_model.adapted(np.log([p["a"], p["b"]]), np.array([39, 1]), sizes)
     assert math.isclose(got[0], np.logaddexp.reduce(want) - math.log(3), rel_tol=1e-9)
+
+
+def test_scoring_holds_few_documents_and_tokens_at_once(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PAIRS_AT_ONCE", 300)
+    docs = spark.range(0, 200, 1, 1).selectExpr("id", "id % 10 as fold", "cast(concat_ws(' ', sequence(id, id + 20)) as binary) as text")
+    blocks = language_model.token_blocks(docs)
+    assert blocks.count() == len(blocks.inputFiles()) > 10
+    tokens = pa.RecordBatch.from_pydict({"token": pa.array([b"x" * 2000] * 1000, pa.binary())})
+    parts = list(language_model._token_parts([tokens]))
+    assert [len(p) for p in parts] == [200] * 5

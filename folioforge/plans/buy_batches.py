@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -38,6 +38,19 @@ def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     return signed.groupBy(*left.columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether both sides hold the same rows equally often, in any order.
+
+    Compares the number of rows and the sums of two 64-bit hashes of each row, so that no
+    row has to move.  Both sides need the same columns and types.
+    """
+    def summed(rows: DataFrame) -> Row:
+        values = [*rows.columns, *[F.col(c).isNull() for c in rows.columns]]  # hashes skip nulls
+        return rows.agg(F.count("*"), *[F.sum(F.xxhash64(F.lit(start), *values).cast("decimal(20,0)")) for start in (1, 2)]).first()
+
+    return tuple(summed(left)) == tuple(summed(right.select(*left.columns)))
+
+
 def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A table of the posting, with its ``batch``; it has no files as long as it has no rows."""
     return spark.read.schema(T.StructType([*schema, T.StructField("batch", T.IntegerType())])).parquet(path)
@@ -59,6 +72,9 @@ def post_batches(spark: SparkSession, buy_requests: DataFrame, portfolios: DataF
     distinct buys, how many were accepted and rejected, the lots then stored, the portfolios
     whose balance it changed, and the sum of the balances then stored.
     """
+    # Every batch joins portfolios by user, so they are dealt by user once.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    portfolios = portfolios.repartition(parts, "user_id").distinct().persist()
     done = {r.batch for r in _posted(spark, out).select("batch").collect()}  # one row for each batch
     before = portfolios.select("uuid", "balance").distinct()
     for batch in range(1, len(cuts) + 2):
@@ -81,24 +97,26 @@ def post_batches(spark: SparkSession, buy_requests: DataFrame, portfolios: DataF
                              F.col("total").cast("decimal(38,2)").alias("balance_total"))
             row.coalesce(1).write.mode("append").parquet(f"{out}/batches")
         before = after
+    portfolios.unpersist()
     return _posted(spark, out)
 
 
 def check_against_one_posting(spark: SparkSession, buy_requests: DataFrame, portfolios: DataFrame, pages: DataFrame,
                               out: str, last_batch: int) -> None:
     """Fail if lots, ledger or balances under ``out`` differ from those of all requests posted at once."""
-    classified = buys.classify(buys.distinct_buys(buy_requests), portfolios, pages)
-    lots = buys.accepted_lots(classified)
-    want = {
-        "lots": lots, "position_transaction": buys.ledger_entries(lots).drop("seq"),
-        "portfolio": buys.update_balances(portfolios, buys.last_buys(lots)),
-    }
-    for name, rows in want.items():
+    def check(name: str, rows: DataFrame) -> DataFrame:
         stored = _stored(spark, f"{out}/{name}", rows.schema)
         if name == "portfolio":  # a copy for each batch
             stored = stored.where(F.col("batch") == last_batch)
-        if not differing_rows(stored.drop("batch"), rows).isEmpty():
+        stored = stored.drop("batch")
+        if not same_rows(stored, rows):
             raise ValueError(f"table {name} of the batches differs from a posting of all buys at once")
+        return stored
+
+    # Once the stored lots are known to be right, the other tables follow from them.
+    lots = check("lots", buys.accepted_lots(buys.classify(buys.new_buys(buy_requests), portfolios, pages)))
+    check("position_transaction", buys.ledger_entries(lots).drop("seq"))
+    check("portfolio", buys.update_balances(portfolios, buys.last_buys(lots)))
 
 
 def run_buy_posting_batches(spark: SparkSession, root: str) -> DataFrame:

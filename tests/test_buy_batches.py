@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
-from folioforge.plans import buy_batches
+from folioforge.plans import buy_batches, buys
 from folioforge.sources.tables import read_tables
 
 
@@ -70,3 +70,22 @@ def test_a_posting_stopped_at_any_write_is_resumed(spark, request, tmp_path, mon
     assert buy_batches.post_batches(spark, buys, portfolios, pages, out, cuts).orderBy("batch").collect() == report
     with pytest.raises(ValueError):
         buy_batches.check_against_one_posting(spark, buys.where("seq % 40 = 0"), portfolios, pages, out, 2)
+
+
+def test_new_buys_move_only_replayed_requests(spark):
+    requests = spark.range(60).selectExpr("id AS seq", "concat('u', id % 7) AS user_id", "'t' AS token_id",
+                                          "CAST(id AS DECIMAL(15,6)) AS volume", "TIMESTAMP_NTZ '2026-01-01' AS ts")
+    requests = requests.union(requests.where("seq % 10 < 2"))
+    got = buys.new_buys(requests, spark.range(0, 100, 5).toDF("seq"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.seq for r in got.collect()) == [i for i in range(60) if i % 5]
+    assert sorted(buys.new_buys(requests).collect()) == sorted(buys.distinct_buys(requests).collect())
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1  # that of the replayed ones
+
+
+def test_same_rows_sees_every_difference(spark):
+    rows = [(1, None), (None, 1), (2, 3), (2, 3)]
+    table = lambda r: spark.createDataFrame(r, "a long, b long")
+    assert buy_batches.same_rows(table(rows), table(rows[::-1]))
+    for other in (rows[:3], rows[1:] + rows[1:2], rows[:2] + [(2, 3), (3, 2)], []):
+        assert not buy_batches.same_rows(table(rows), table(other))

@@ -143,3 +143,15 @@ def test_scoring_holds_few_documents_and_tokens_at_once(spark, monkeypatch):
     tokens = pa.RecordBatch.from_pydict({"token": pa.array([b"x" * 2000] * 1000, pa.binary())})
     parts = list(language_model._token_parts([tokens]))
     assert [len(p) for p in parts] == [200] * 5
+
+
+def test_known_tokens_are_spelled_by_the_mixed_contexts(spark):
+    # Made-up words: "karim" and "zuqox" occur once each, but only the first is built like the others.
+    rng = random.Random(4)
+    words = ["ka" + rng.choice("rlmn") + rng.choice("aeiou") + rng.choice("mnst") for _ in range(3000)]
+    rows = [(" ".join(w for w in words[i::30] if w != "karim"), "s", "en") for i in range(30)]
+    rows += [("karim", "s", "en"), ("zuqox", "s", "en"), ("q" + "xj" * 3000 + " " + "".join(map(chr, range(200, 900))), "s", "en")]
+    got = {r.doc_id: r for r in language_model.score_texts(table(spark, rows), F.when(F.col("doc_id") % 3 == 2, 1).otherwise(2)).collect()}
+    assert got[30].n_known == got[31].n_known == 2 and got[30].base_score == got[31].base_score
+    assert got[30].score > got[31].score + 0.5
+    assert all(math.isfinite(r.score) for r in got.values())

token_buy_valuation_daily: deal portfolios by the days they will have

Symptom: The tasks that sum up daily values hold all days of their portfolios at once, and spill to disk when memory is short.
Evidence: Spark sized these tasks by the few rows moved to them (49 MB in all), but each portfolio then gets a row for every day, 1.4 million rows in 16.7 million out; the largest task held 826 MB.
Fix: Store the buys per day, count the portfolios while writing, and derive the number of partitions from portfolios times days.
Effect: at 1 GB of input CPU 3591 -> 3175 s, shuffle 3.53 -> 3.49 GB, spill 8.39 -> 0.00 GB, read 0.68 -> 1.22 GB, longest task 263 -> 12 s, peak JVM execution memory of a task 3507 -> 525 MB; at 6 GB of input CPU 19764 -> 16671 s, shuffle 19.16 -> 19.19 GB, spill 57.67 -> 7.29 GB, read 4.09 -> 6.04 GB, longest task 431 -> 146 s, peak JVM execution memory of a task 6678 -> 6678 MB; with hot keys, at 1 GB of input CPU 2961 -> 3132 s, shuffle 3.13 -> 3.10 GB, spill 8.15 -> 0.00 GB, read 0.64 -> 1.09 GB, longest task 228 -> 9 s, peak JVM execution memory of a task 3406 -> 680 MB.

@@ -9,8 +9,9 @@ and only the finished totals are repeated for days on which nothing happened.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folioforge.functions.columns import round_product
@@ -19,6 +20,8 @@ from folioforge.session import fresh_folder
 from folioforge.sources.tables import read_tables
 
 FROM_DAY, TO_DAY = dt.date(2026, 1, 1), dt.date(2026, 6, 30)
+# About how many days, counted for each portfolio, one task sums up.
+DAYS_PER_TASK = 250_000
 
 
 def _day(ts: str, from_day: dt.date) -> Column:
@@ -41,16 +44,6 @@ def closing_prices(bars: DataFrame, from_day: dt.date = FROM_DAY, to_day: dt.dat
     return _held_until(latest.select("token_id", "day", F.col("bar.close_price").alias("price")), ["token_id"], to_day)
 
 
-def daily_holdings(lots: DataFrame, from_day: dt.date = FROM_DAY, to_day: dt.date = TO_DAY) -> DataFrame:
-    """``portfolio_id, token_id, day, volume, until``: what has been bought up to the end of each day; days up to
-    the next buy share a row.  The rows of a portfolio lie together."""
-    bought = (lots.where(F.col("ts").cast("date") <= F.lit(to_day))
-              .groupBy("portfolio_id", "token_id", _day("ts", from_day).alias("day"))
-              .agg(F.coalesce(F.sum("volume"), F.lit(0)).alias("volume")).repartition("portfolio_id"))
-    so_far = F.sum("volume").over(Window.partitionBy("portfolio_id", "token_id").orderBy("day"))
-    return _held_until(bought.withColumn("volume", so_far.cast("decimal(25,6)")), ["portfolio_id", "token_id"], to_day)
-
-
 def sized(df: DataFrame, label: str) -> DataFrame:
     """``df`` written below the checkpoint folder and read back.
 
@@ -62,6 +55,29 @@ def sized(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def portfolios_together(rows: DataFrame, label: str, days: int) -> DataFrame:
+    """``rows`` with those of a portfolio in one partition, for jobs that give each portfolio up to ``days`` rows.
+
+    The number of partitions follows from these later rows.  Left to itself, Spark merges
+    partitions by the size of the few rows that are moved, and tasks run out of memory.
+    """
+    written = Observation()
+    stored = sized(rows.observe(written, F.approx_count_distinct("portfolio_id").alias("portfolios")), label)
+    tasks = math.ceil(written.get["portfolios"] * days / DAYS_PER_TASK)
+    return stored.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), "portfolio_id")
+
+
+def daily_holdings(lots: DataFrame, from_day: dt.date = FROM_DAY, to_day: dt.date = TO_DAY) -> DataFrame:
+    """``portfolio_id, token_id, day, volume, until``: what has been bought up to the end of each day; days up to
+    the next buy share a row.  The rows of a portfolio lie together."""
+    bought = (lots.where(F.col("ts").cast("date") <= F.lit(to_day))
+              .groupBy("portfolio_id", "token_id", _day("ts", from_day).alias("day"))
+              .agg(F.coalesce(F.sum("volume"), F.lit(0)).alias("volume")))
+    bought = portfolios_together(bought, "bought", (to_day - from_day).days + 1)
+    so_far = F.sum("volume").over(Window.partitionBy("portfolio_id", "token_id").orderBy("day"))
+    return _held_until(bought.withColumn("volume", so_far.cast("decimal(25,6)")), ["portfolio_id", "token_id"], to_day)
+
+
 def daily_values(lots: DataFrame, bars: DataFrame, from_day: dt.date = FROM_DAY, to_day: dt.date = TO_DAY) -> DataFrame:
     """``portfolio_id, day, tokens, unpriced, value`` from a portfolio's first buy (``from_day`` if later) to ``to_day``.
 

@@ -68,3 +68,24 @@ def test_single_days_of_portfolios_are_not_moved(spark, sf001):
     values = portfolio_days.daily_values(accepted_lots(classify(distinct_buys(buys), portfolios, pages)), bars)
     plan = values._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(portfolio_id#\d+, day", plan)
+
+
+def test_partitions_follow_the_days_of_all_portfolios(spark, monkeypatch):
+    lots = spark.range(400).selectExpr("concat('p', id % 200) AS portfolio_id", "'a' AS token_id", "CAST(id AS DECIMAL(15,6)) AS volume",
+                                       "TIMESTAMP_NTZ '2026-01-02' AS ts")
+    bars = spark.sql("SELECT 'a' AS token_id, TIMESTAMP_NTZ '2026-01-03' AS price_datetime, CAST(2 AS DECIMAL(20,11)) AS close_price")
+    few = portfolio_days.daily_values(lots, bars)
+    monkeypatch.setattr(portfolio_days, "DAYS_PER_TASK", 1000)
+    many = portfolio_days.daily_values(lots, bars)
+    tasks = lambda df: int(re.search(r"(\d+)\), REPARTITION_BY_NUM", df._jdf.queryExecution().executedPlan().toString())[1])
+    assert tasks(few) == spark.sparkContext.defaultParallelism and 30 <= tasks(many) <= 42  # 200 portfolios, 181 days
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
+def test_no_lots_and_lots_without_portfolio(spark):
+    schema = "portfolio_id string, token_id string, volume decimal(15,6), ts timestamp_ntz"
+    bars = spark.createDataFrame([], "token_id string, price_datetime timestamp_ntz, close_price decimal(20,11)")
+    first = dt.date(2026, 1, 1)
+    assert portfolio_days.daily_values(spark.createDataFrame([], schema), bars).collect() == []
+    lots = spark.createDataFrame([(None, "a", Decimal(1), dt.datetime(2026, 1, 1)), (None, None, None, dt.datetime(2026, 1, 1))], schema)
+    assert [tuple(r) for r in portfolio_days.daily_values(lots, bars, first, first).collect()] == [(None, first, 2, 2, 0)]

portfolio_value_at_risk: store holdings, deal portfolios by their days

Symptom: The tasks that add up daily losses hold all days of their portfolios at once, and spill to disk when memory is short.
Evidence: Spark sized these tasks by the few holdings moved to them, not by the days they become; the largest task held 589 MB. Buys were also posted twice, once for the values and once for the losses.
Fix: Store each holding's value once, and derive the number of partitions from portfolios times days, as the daily values do.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2334 -> 1035 s, shuffle 5.09 -> 2.83 GB, spill 17.18 -> 0.00 GB, read 1.22 -> 1.23 GB, longest task 156 -> 6 s, peak JVM execution memory of a task 2354 -> 560 MB; at 6 GB of input CPU 12907 -> 5954 s, shuffle 31.88 -> 17.89 GB, spill 130.12 -> 1.81 GB, read 7.31 -> 7.38 GB, longest task 185 -> 49 s, peak JVM execution memory of a task 3764 -> 3088 MB; with hot keys, at 1 GB of input CPU 1913 -> 1007 s, shuffle 4.58 -> 2.54 GB, spill 15.48 -> 0.00 GB, read 1.13 -> 1.12 GB, longest task 121 -> 9 s, peak JVM execution memory of a task 2354 -> 681 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folioforge.plans.buys import accepted_lots, classify, distinct_buys
-from folioforge.plans.portfolio_days import FROM_DAY, TO_DAY, closing_prices, sized
+from folioforge.plans.portfolio_days import FROM_DAY, TO_DAY, closing_prices, portfolios_together, sized
 from folioforge.sources.tables import read_tables
 
 
@@ -37,10 +37,10 @@ def value_at_risk(lots: DataFrame, bars: DataFrame, from_day: dt.date = FROM_DAY
     prices = closing_prices(bars, from_day, to_day)
     last = prices.where(F.col("until") == F.lit(to_day)).select("token_id", F.col("price").cast("double").alias("price"))
     volume = F.coalesce(F.sum("volume"), F.lit(0)).cast("double")
-    # The rows of a portfolio lie together, so that its losses are added up where they arise.
-    held = (lots.groupBy("portfolio_id", "token_id").agg(volume.alias("volume")).repartition("portfolio_id")
-            .join(sized(last, "last-prices"), "token_id", "left")
+    held = (lots.groupBy("portfolio_id", "token_id").agg(volume.alias("volume")).join(sized(last, "last-prices"), "token_id", "left")
             .select("portfolio_id", "token_id", F.coalesce(F.col("volume") * F.col("price"), F.lit(0.0)).alias("value")))
+    # The rows of a portfolio lie together, so that its losses are added up where they arise.
+    held = portfolios_together(held, "holding-values", (to_day - from_day).days)
     losses = (held.where("value <> 0").join(sized(price_changes(prices), "price-changes"), "token_id")
               .groupBy("portfolio_id", "day").agg((-F.sum(F.col("value") * F.col("change"))).alias("loss")).where("loss > 0")
               .groupBy("portfolio_id").agg(F.sort_array(F.collect_list("loss"), asc=False).alias("losses")))  # one for each day at most

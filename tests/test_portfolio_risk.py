@@ -3,10 +3,11 @@
 import datetime as dt
 import re
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
-from folioforge.plans import portfolio_risk
+from folioforge.plans import portfolio_days, portfolio_risk
 from folioforge.plans.buys import accepted_lots, classify, distinct_buys
 from folioforge.sources.tables import read_tables
 
@@ -53,3 +54,25 @@ def test_single_days_of_portfolios_are_not_moved(spark, sf001):
     buys, portfolios, pages, bars = read_tables(spark, sf001, "buy_requests", "portfolios", "asset_pages", "price_bars")
     risk = portfolio_risk.value_at_risk(accepted_lots(classify(distinct_buys(buys), portfolios, pages)), bars)
     assert not re.search(r"hashpartitioning\(portfolio_id#\d+, day", risk._jdf.queryExecution().executedPlan().toString())
+
+
+def test_partitions_follow_the_days_of_all_portfolios(spark, monkeypatch):
+    lots = spark.range(400).selectExpr("concat('p', id % 200) AS portfolio_id", "'a' AS token_id", "CAST(id AS DECIMAL(15,6)) AS volume")
+    bars = spark.sql("SELECT 'a' AS token_id, TIMESTAMP_NTZ '2026-01-03' + make_dt_interval(id) AS price_datetime,"
+                     " CAST(9 - id AS DECIMAL(20,11)) AS close_price FROM range(3)")
+    few = portfolio_risk.value_at_risk(lots, bars)
+    monkeypatch.setattr(portfolio_days, "DAYS_PER_TASK", 1000)
+    many = portfolio_risk.value_at_risk(lots, bars)
+    tasks = lambda df: {int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", df._jdf.queryExecution().executedPlan().toString())}
+    assert tasks(few) == {spark.sparkContext.defaultParallelism} and all(30 <= n <= 42 for n in tasks(many))  # 200 portfolios, 180 days
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
+def test_no_lots_and_lots_without_portfolio_or_token(spark):
+    schema = "portfolio_id string, token_id string, volume decimal(15,6)"
+    bars = spark.createDataFrame([("a", dt.datetime(2026, 1, 2), Decimal(4)), ("a", dt.datetime(2026, 1, 3), Decimal(2))],
+                                 "token_id string, price_datetime timestamp_ntz, close_price decimal(20,11)")
+    assert portfolio_risk.value_at_risk(spark.createDataFrame([], schema), bars).collect() == []
+    lots = spark.createDataFrame([(None, "a", Decimal(1)), ("p", None, Decimal(1)), ("p", "a", None), ("q", "a", Decimal(3))], schema)
+    rows = {r[0]: tuple(r[1:]) for r in portfolio_risk.value_at_risk(lots, bars, share=0.005).collect()}
+    assert rows == {None: (2, 0, 0, 0), "p": (0, 0, 0, 0), "q": (6, 3, 3, 3)}

buy_posting_batches: deal requests out by batch once

Symptom: Every batch reads all buy requests several times, so rows read grow with the number of batches times the input.
Evidence: For each batch, the posting scans the whole request table for its sequence numbers, for new requests and for replayed ones, and keeps only the rows of that batch.
Fix: Store the requests once with a folder for each batch; a batch then reads only its own folder. Tasks write to all folders at once, so nothing is sorted or shuffled for it.
Effect: at 1 GB of input CPU 2573 -> 1738 s, shuffle 4.24 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 16.67 -> 10.75 GB, longest task 5 -> 14 s, peak JVM execution memory of a task 441 -> 441 MB; at 6 GB of input CPU 6098 -> 6336 s, shuffle 25.58 -> 25.57 GB, spill 2.06 -> 1.97 GB, read 97.64 -> 62.10 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 924 -> 1074 MB; with hot keys, at 1 GB of input CPU 1888 -> 2607 s, shuffle 4.07 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 15.87 -> 10.37 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 676 -> 676 MB.

@@ -56,6 +56,23 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(T.StructType([*schema, T.StructField("batch", T.IntegerType())])).parquet(path)
 
 
+def deal_by_batch(buy_requests: DataFrame, cuts: Sequence[str], batches: Sequence[int]) -> DataFrame:
+    """The requests of ``batches``, stored with a folder for each ``batch``, so that a batch reads only its own.
+
+    Every task writes to all folders at once.  Otherwise Spark would sort its rows by batch first.
+    """
+    spark, writers = buy_requests.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    requests = buy_requests.select(*buys.BUY_COLUMNS)
+    path, before = fresh_folder(spark, "requests-by-batch"), spark.conf.get(writers)
+    spark.conf.set(writers, len(batches))
+    try:
+        (requests.withColumn("batch", batch_number(F.col("ts"), cuts)).where(F.col("batch").isin(*batches))
+         .write.option("compression", "zstd").partitionBy("batch").parquet(path))
+    finally:
+        spark.conf.set(writers, before)
+    return _stored(spark, path, requests.schema)
+
+
 def _posted(spark: SparkSession, out: str) -> DataFrame:
     try:
         return spark.read.schema(REPORT).parquet(f"{out}/batches")
@@ -76,11 +93,12 @@ def post_batches(spark: SparkSession, buy_requests: DataFrame, portfolios: DataF
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     portfolios = portfolios.repartition(parts, "user_id").distinct().persist()
     done = {r.batch for r in _posted(spark, out).select("batch").collect()}  # one row for each batch
+    missing = [batch for batch in range(1, len(cuts) + 2) if batch not in done]
+    requests = deal_by_batch(buy_requests, cuts, missing) if missing else None
     before = portfolios.select("uuid", "balance").distinct()
     for batch in range(1, len(cuts) + 2):
         if batch not in done:
-            paths = buys.post_buys(spark, buy_requests.where(batch_number(F.col("ts"), cuts) == batch), portfolios,
-                                   pages, out, batch)
+            paths = buys.post_buys(spark, requests.where(F.col("batch") == batch), portfolios, pages, out, batch)
         else:
             paths = {name: f"{out}/{name}" for name in ("lots", "rejects", "portfolio")}
         after = _stored(spark, paths["portfolio"], portfolios.schema).where(F.col("batch") == batch).select("uuid", "balance")

@@ -72,6 +72,33 @@ def test_a_posting_stopped_at_any_write_is_resumed(spark, request, tmp_path, mon
         buy_batches.check_against_one_posting(spark, buys.where("seq % 40 = 0"), portfolios, pages, out, 2)
 
 
+def test_requests_are_dealt_by_batch(spark, tmp_path):
+    columns = ("id AS seq", "'u' AS user_id", "'t' AS token_id", "CAST(NULL AS DECIMAL(15,6)) AS volume",
+               "IF(id % 4 = 3, NULL, TIMESTAMP_NTZ '2026-01-15' + make_dt_interval(31 * (id % 4))) AS ts")
+    requests = spark.range(40).union(spark.range(8)).selectExpr(*columns)
+    requests.write.parquet(path := str(tmp_path / "requests"))
+    cuts = ["2026-02-01 00:00:00", "2026-03-01 00:00:00"]
+    dealt = buy_batches.deal_by_batch(spark.read.parquet(path), cuts, [2, 3])
+    assert all("/batch=" in f and path not in f for f in dealt.inputFiles())
+    for batch in (2, 3):  # replayed requests stay, and those without a time go to the last batch
+        want = requests.where(buy_batches.batch_number(requests.ts, cuts) == batch)
+        assert buy_batches.same_rows(dealt.where(f"batch = {batch}").drop("batch"), want) and want.count() > 10
+    assert dealt.where("batch = 1").count() == 0
+
+
+def test_batches_do_not_read_all_requests_again(spark, request, tmp_path, monkeypatch):
+    tables = read_tables(spark, request.getfixturevalue("odd"), "buy_requests", "portfolios", "asset_pages")
+    post, files = buys.post_buys, []
+
+    def posted(spark, requests, *args):
+        files.append(set(requests.inputFiles()))
+        return post(spark, requests.where("seq % 50 = 0"), *args)
+
+    monkeypatch.setattr(buys, "post_buys", posted)
+    buy_batches.post_batches(spark, *tables, str(tmp_path / "posting"), ["2026-03-01 00:00:00"])
+    assert len(files) == 2 and not any(f & set(tables[0].inputFiles()) for f in files)
+
+
 def test_new_buys_move_only_replayed_requests(spark):
     requests = spark.range(60).selectExpr("id AS seq", "concat('u', id % 7) AS user_id", "'t' AS token_id",
                                           "CAST(id AS DECIMAL(15,6)) AS volume", "TIMESTAMP_NTZ '2026-01-01' AS ts")
